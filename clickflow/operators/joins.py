@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lists at or below this many rows are broadcast; longer ones take a shuffle join.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A longer table is returned unhinted, so
+    the planner (and adaptive execution, from real shuffle sizes) picks the join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
