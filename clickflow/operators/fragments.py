@@ -61,6 +61,7 @@ def session_fragments(hits: DataFrame, bucket_s: int = BUCKET_S, gap_ms: int = S
     staged = (with_bucket(hits, bucket_s)
               .withColumn("local_prev_ms", prev_gap)
               .withColumn("local_next_ms", next_gap)
+              .withColumn("local_next_request", F.lead("request").over(w))
               .withColumn("_rn", F.row_number().over(w))
               .withColumn("_new", F.col("local_prev_ms").isNull()
                           | ~continues(F.col("local_prev_ms"), gap_ms, inclusive)))
@@ -83,6 +84,7 @@ def fragment_bounds(fragments: DataFrame) -> DataFrame:
     return (fragments.groupBy("guid", "bucket", "fragment")
             .agg(F.min("time_local").alias("first_time"), F.max("time_local").alias("last_time"),
                  F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
+                 F.max(F.when(F.col("frag_step") == 1, F.col("request"))).alias("first_request"),
                  F.count(F.lit(1)).alias("hits")))
 
 
@@ -93,14 +95,16 @@ def stitch_fragments(bounds: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive:
     Runs on the bounds table (a few rows per client and bucket). Adds ``session``,
     ``step_offset`` (hits of earlier fragments of the session), ``tail_stay`` (gap from the
     fragment's last hit to the next fragment when that one continues, else ``default_ms``),
-    ``seq_offset`` (hits of all earlier fragments of the guid) and the neighbouring
-    fragments' edges ``prev_last_ms`` / ``next_first_ms``.
+    ``seq_offset`` (hits of all earlier fragments of the guid), the neighbouring fragments'
+    edges ``prev_last_ms`` / ``next_first_ms`` and ``tail_next_request``, the first request of
+    the next fragment when it continues the session.
     """
     w = Window.partitionBy("guid").orderBy("first_ms", "bucket", "fragment")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = (bounds
               .withColumn("prev_last_ms", F.lag("last_ms").over(w))
               .withColumn("next_first_ms", F.lead("first_ms").over(w))
+              .withColumn("next_first_request", F.lead("first_request").over(w))
               .withColumn("seq_offset", (F.sum("hits").over(run) - F.col("hits")))
               .withColumn("_new", F.col("prev_last_ms").isNull()
                           | ~continues(F.col("first_ms") - F.col("prev_last_ms"), gap_ms, inclusive)))
@@ -112,6 +116,7 @@ def stitch_fragments(bounds: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive:
             .withColumn("session", session_id(F.col("guid"), F.col("_chain_first")))
             .withColumn("step_offset", (F.col("seq_offset") - F.col("_chain_offset")).cast("int"))
             .withColumn("tail_stay", F.when(tail_continues, tail_gap).otherwise(F.lit(default_ms)).cast("bigint"))
+            .withColumn("tail_next_request", F.when(tail_continues, F.col("next_first_request")))
             .drop("_chain_first", "_chain_offset", "_new"))
 
 
@@ -119,13 +124,14 @@ def stitched_hits(hits: DataFrame, bucket_s: int = BUCKET_S, gap_ms: int = SESSI
                   default_ms: int = DEFAULT_STAY_MS) -> DataFrame:
     """Every hit with its true session, step, dwell time, per-guid sequence number and gaps.
 
-    Adds ``session``, ``visit_step``, ``page_staylong``, ``is_new``, ``seq``, ``gap_prev_ms``
-    and ``gap_next_ms`` to the hit columns (plus ``ts_ms`` and ``bucket``).
+    Adds ``session``, ``visit_step``, ``page_staylong``, ``is_new``, ``seq``, ``gap_prev_ms``,
+    ``gap_next_ms`` and ``next_request`` (request of the next hit of the same session, null
+    for the last) to the hit columns (plus ``ts_ms`` and ``bucket``).
     """
     frags = session_fragments(hits, bucket_s, gap_ms, inclusive, default_ms)
     stitch = stitch_fragments(fragment_bounds(frags), gap_ms, inclusive, default_ms).select(
         "guid", "bucket", "fragment", "session", "step_offset", "tail_stay", "seq_offset",
-        "first_ms", "last_ms", "prev_last_ms", "next_first_ms")
+        "first_ms", "last_ms", "prev_last_ms", "next_first_ms", "tail_next_request")
     joined = frags.join(stitch, on=["guid", "bucket", "fragment"], how="inner")
     first_in_frag = F.col("frag_step") == 1
     return (joined
@@ -137,7 +143,9 @@ def stitched_hits(hits: DataFrame, bucket_s: int = BUCKET_S, gap_ms: int = SESSI
             .withColumn("gap_prev_ms", F.when(first_in_frag, F.col("first_ms") - F.col("prev_last_ms"))
                         .otherwise(F.col("local_prev_ms")))
             .withColumn("gap_next_ms", F.when(F.col("frag_last"), F.col("next_first_ms") - F.col("last_ms"))
-                        .otherwise(F.col("local_next_ms"))))
+                        .otherwise(F.col("local_next_ms")))
+            .withColumn("next_request", F.when(F.col("frag_last"), F.col("tail_next_request"))
+                        .otherwise(F.col("local_next_request"))))
 
 
 PAGEVIEW_COLUMNS = ["session", "remote_addr", "time_local", "request", "visit_step", "page_staylong",

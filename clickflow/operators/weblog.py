@@ -92,6 +92,13 @@ def exclude_pages(hits: DataFrame, excluded: DataFrame) -> DataFrame:
     return hits.join(small_side(pages), on="request", how="left_anti").select(*hits.columns)
 
 
+def clean_lines(lines: DataFrame, excluded: DataFrame, compat_user_agent: bool = True) -> DataFrame:
+    """Raw lines that pass every rule and are not excluded, keeping all line and parsed columns."""
+    flagged = flag_validity(parse_access_log(lines, compat_user_agent)).filter(F.col("reject_reason").isNull())
+    pages = excluded.select("request").filter(F.col("request").isNotNull())
+    return flagged.join(small_side(pages), on="request", how="left_anti").select(*flagged.columns)
+
+
 def weblog_origin(lines: DataFrame, excluded: DataFrame, compat_user_agent: bool = True) -> DataFrame:
     """The cleaned hit table: parse, validate, keep valid hits, drop excluded pages."""
     hits = drop_invalid(flag_validity(parse_access_log(lines, compat_user_agent)))
