@@ -117,6 +117,7 @@ def stitch_fragments(bounds: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive:
             .withColumn("step_offset", (F.col("seq_offset") - F.col("_chain_offset")).cast("int"))
             .withColumn("tail_stay", F.when(tail_continues, tail_gap).otherwise(F.lit(default_ms)).cast("bigint"))
             .withColumn("tail_next_request", F.when(tail_continues, F.col("next_first_request")))
+            .withColumn("tail_continues", tail_continues)
             .drop("_chain_first", "_chain_offset", "_new"))
 
 
@@ -125,13 +126,14 @@ def stitched_hits(hits: DataFrame, bucket_s: int = BUCKET_S, gap_ms: int = SESSI
     """Every hit with its true session, step, dwell time, per-guid sequence number and gaps.
 
     Adds ``session``, ``visit_step``, ``page_staylong``, ``is_new``, ``seq``, ``gap_prev_ms``,
-    ``gap_next_ms`` and ``next_request`` (request of the next hit of the same session, null
-    for the last) to the hit columns (plus ``ts_ms`` and ``bucket``).
+    ``gap_next_ms``, ``is_last`` (last hit of its session) and ``next_request`` (request of
+    the next hit of the same session, null for the last) to the hit columns (plus ``ts_ms``
+    and ``bucket``).
     """
     frags = session_fragments(hits, bucket_s, gap_ms, inclusive, default_ms)
     stitch = stitch_fragments(fragment_bounds(frags), gap_ms, inclusive, default_ms).select(
         "guid", "bucket", "fragment", "session", "step_offset", "tail_stay", "seq_offset",
-        "first_ms", "last_ms", "prev_last_ms", "next_first_ms", "tail_next_request")
+        "first_ms", "last_ms", "prev_last_ms", "next_first_ms", "tail_next_request", "tail_continues")
     joined = frags.join(stitch, on=["guid", "bucket", "fragment"], how="inner")
     first_in_frag = F.col("frag_step") == 1
     return (joined
@@ -139,6 +141,7 @@ def stitched_hits(hits: DataFrame, bucket_s: int = BUCKET_S, gap_ms: int = SESSI
             .withColumn("page_staylong", F.when(F.col("frag_last"), F.col("tail_stay"))
                         .otherwise(F.col("frag_stay")).cast("bigint"))
             .withColumn("is_new", F.col("visit_step") == 1)
+            .withColumn("is_last", F.col("frag_last") & ~F.col("tail_continues"))
             .withColumn("seq", (F.col("seq_offset") + F.col("frag_step")).cast("int"))
             .withColumn("gap_prev_ms", F.when(first_in_frag, F.col("first_ms") - F.col("prev_last_ms"))
                         .otherwise(F.col("local_prev_ms")))

@@ -53,6 +53,21 @@ def click_pageviews(hits: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive: bo
     return as_pageviews(stitched_hits(hits, bucket_s, gap_ms, inclusive, default_ms))
 
 
+def visits_from_stitched(stitched: DataFrame) -> DataFrame:
+    """Visits from stitched hits: the first and the last hit of each session, joined on session.
+
+    Equal to :func:`click_stream_visit` of the same page views, but it never aggregates
+    or sorts all hits: each side of the join holds one row per session.
+    """
+    first = stitched.filter(F.col("is_new")).select(
+        "session", "guid", "remote_addr", F.col("time_local").alias("inTime"),
+        F.col("request").alias("inPage"), F.col("http_referer").alias("referal"))
+    last = stitched.filter(F.col("is_last")).select(
+        "session", F.col("time_local").alias("outTime"), F.col("request").alias("outPage"),
+        F.col("visit_step").alias("pageVisits"))
+    return first.join(last, "session").select(*VISIT_COLUMNS)
+
+
 def click_stream_visit(pageviews: DataFrame) -> DataFrame:
     """One row per session: entry and exit time and page, referrer, page count.
 

@@ -32,7 +32,10 @@ def parse_access_log(lines: DataFrame, compat_user_agent: bool = True, value_col
     without separator (so it starts with the referer), as the original parser does;
     otherwise it is tokens 12 onward joined by spaces. Input columns are kept.
     """
-    toks = L.tokens(F.col(value_col))
+    # Split once. The split is produced by a one-row generator, so filters on the parsed
+    # fields (validity) are not pushed below it and do not repeat the split per field.
+    staged = lines.select("*", F.explode(F.array(L.tokens(F.col(value_col)))).alias("_toks"))
+    toks = F.col("_toks")
     n = F.size(toks)
     ok = n >= L.MIN_TOKENS
 
@@ -43,8 +46,8 @@ def parse_access_log(lines: DataFrame, compat_user_agent: bool = True, value_col
         agent = F.array_join(F.slice(toks, L.REFERER + 1, n - L.REFERER), "")
     else:
         agent = F.array_join(F.slice(toks, L.REFERER + 2, F.greatest(n - L.REFERER - 1, F.lit(0))), " ")
-    return lines.select(
-        "*",
+    return staged.select(
+        *[F.col(c) for c in lines.columns],
         n.alias("token_count"),
         field(L.GUID).alias("guid"),
         field(L.REMOTE_ADDR).alias("remote_addr"),
@@ -110,7 +113,8 @@ def tag_event_date(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
     The token is not validated and the line is neither changed nor dropped.
     """
-    toks = L.tokens(F.col(value_col))
+    staged = lines.select("*", F.explode(F.array(L.tokens(F.col(value_col)))).alias("_toks"))
+    toks = F.col("_toks")
     date_tok = L.token(toks, L.DATE)
     tagged = F.when((F.size(toks) >= L.MIN_TOKENS) & date_tok.rlike(r"\S"), date_tok).otherwise(F.lit("unknown"))
-    return lines.withColumn("event_time", tagged)
+    return staged.withColumn("event_time", tagged).drop("_toks")

@@ -23,7 +23,7 @@ KEY = ["batch_id", "entry_seq", "row_no"]
 
 def load_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_change_entries(spark, tables.table_path(data_dir, "binlog_entries"))
+    return tables.spread(read_change_entries(spark, tables.table_path(data_dir, "binlog_entries")))
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def encode_changes_job(spark: SparkSession, data_dir: str, layout: str = "shop")
 
 def decode_changes_job(spark: SparkSession, data_dir: str, layout: str = "shop") -> DataFrame:
     use_utc(spark)
-    messages = read_change_messages(spark, tables.table_path(data_dir, "change_messages"))
+    messages = tables.spread(read_change_messages(spark, tables.table_path(data_dir, "change_messages")))
     return decode_changes(messages, layout).select(
         "kafka_partition", "kafka_offset", "corrupt", "logfileName", "logfileOffset", "executeTime", "schemaName",
         "tableName", "eventType", "columns")

@@ -21,8 +21,8 @@ from clickflow.sources.daily_parquet import read_daily_table, write_daily_partit
 
 
 def _views_and_visits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    views = S.click_pageviews(load_hits(spark, data_dir))
-    return views, S.click_stream_visit(views)
+    stitched = K.stitched_hits(load_hits(spark, data_dir), inclusive=True)
+    return K.as_pageviews(stitched), S.visits_from_stitched(stitched)
 
 
 def normalize_log_time_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from clickflow.sources.text_export import export_pageviews_text, read_pageviews_
 
 def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_access_log(spark, tables.table_path(data_dir, "access_lines"))
+    return tables.spread(read_access_log(spark, tables.table_path(data_dir, "access_lines")))
 
 
 def load_excluded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def click_pageviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_stream_visit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.click_stream_visit(S.click_pageviews(load_hits(spark, data_dir)))
+    return S.visits_from_stitched(K.stitched_hits(load_hits(spark, data_dir), inclusive=True))
 
 
 def session_fragments_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def click_pageviews_skew_safe_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def skew_safe_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.click_stream_visit(K.click_pageviews_skew_safe(load_hits(spark, data_dir)))
+    return S.visits_from_stitched(K.stitched_hits(load_hits(spark, data_dir), inclusive=False))
 
 
 def range_sort_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,18 +151,21 @@ def write_daily_partition_job(spark: SparkSession, data_dir: str, day: str | Non
 def clickstream_daily_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain job: raw lines -> hits -> page views -> visits, each written by day.
 
-    The raw text is parsed once: page views are computed from the written hit table and
-    visits from the written page-view table. Rerunning replaces only the days present.
+    The raw text is parsed once: page views and visits are computed from the written hit
+    table. Rerunning replaces only the days present.
     """
     out = run_dir(spark, "clickstream_daily_etl")
     hits = load_hits(spark, data_dir)
     write_daily_partition(with_dt(hits), f"{out}/weblog_origin")
     stored_hits = read_daily_table(spark, f"{out}/weblog_origin", hits.schema).drop("dt")
-    pageviews = S.click_pageviews(stored_hits)
+    # Page views and visits both come from one sessionisation of the stored hits; it is kept
+    # for the second write and can always be recomputed from the stored hit table.
+    stitched = K.stitched_hits(stored_hits, inclusive=True).persist()
+    pageviews = K.as_pageviews(stitched)
     write_daily_partition(with_dt(pageviews), f"{out}/click_pageviews")
-    stored_views = read_daily_table(spark, f"{out}/click_pageviews", pageviews.schema).drop("dt")
-    visits = S.click_stream_visit(stored_views)
+    visits = S.visits_from_stitched(stitched)
     write_daily_partition(with_dt(visits, "inTime"), f"{out}/click_stream_visit")
+    stitched.unpersist()
     return read_daily_table(spark, f"{out}/click_stream_visit", visits.schema).select(*S.VISIT_COLUMNS, "dt")
 
 

@@ -12,3 +12,16 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` (one Parquet file or folder) from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots when the scan yields fewer splits than that.
+
+    Large inputs come as many files and row groups and are left alone; a small table in
+    one row group would otherwise be parsed by a single task. Round-robin repartitioning
+    sorts rows first, so a retried task gets the same rows.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
