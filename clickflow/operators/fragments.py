@@ -66,10 +66,15 @@ def session_fragments(hits: DataFrame, bucket_s: int = BUCKET_S, gap_ms: int = S
               .withColumn("_new", F.col("local_prev_ms").isNull()
                           | ~continues(F.col("local_prev_ms"), gap_ms, inclusive)))
     next_continues = F.col("local_next_ms").isNotNull() & continues(F.col("local_next_ms"), gap_ms, inclusive)
+    new = F.col("_new")
     return (staged
-            .withColumn("fragment", F.sum(F.col("_new").cast("int")).over(run))
-            .withColumn("frag_step", (F.col("_rn") - F.max(F.when(F.col("_new"), F.col("_rn"))).over(run) + 1)
+            .withColumn("fragment", F.sum(new.cast("int")).over(run))
+            .withColumn("frag_step", (F.col("_rn") - F.max(F.when(new, F.col("_rn"))).over(run) + 1)
                         .cast("int"))
+            # Running values of the fragment's first hit; on its last hit they describe the fragment.
+            .withColumn("frag_first_ms", F.max(F.when(new, F.col("ts_ms"))).over(run))
+            .withColumn("frag_first_time", F.max(F.when(new, F.col("time_local"))).over(run))
+            .withColumn("frag_first_request", F.last(F.when(new, F.col("request")), ignorenulls=True).over(run))
             .withColumn("frag_last", ~next_continues)
             .withColumn("frag_stay", F.when(next_continues, F.col("local_next_ms")).otherwise(F.lit(default_ms))
                         .cast("bigint"))
@@ -79,13 +84,14 @@ def session_fragments(hits: DataFrame, bucket_s: int = BUCKET_S, gap_ms: int = S
 def fragment_bounds(fragments: DataFrame) -> DataFrame:
     """One row per (guid, bucket, fragment): first and last time and hit count.
 
-    Grouping keys extend the fragments' partitioning, so this adds no shuffle.
+    Read off the last hit of each fragment, which carries the fragment's running values,
+    so this is a filter: no aggregation, sort or shuffle.
     """
-    return (fragments.groupBy("guid", "bucket", "fragment")
-            .agg(F.min("time_local").alias("first_time"), F.max("time_local").alias("last_time"),
-                 F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
-                 F.max(F.when(F.col("frag_step") == 1, F.col("request"))).alias("first_request"),
-                 F.count(F.lit(1)).alias("hits")))
+    return (fragments.filter(F.col("frag_last"))
+            .select("guid", "bucket", "fragment", F.col("frag_first_time").alias("first_time"),
+                    F.col("time_local").alias("last_time"), F.col("frag_first_ms").alias("first_ms"),
+                    F.col("ts_ms").alias("last_ms"), F.col("frag_first_request").alias("first_request"),
+                    F.col("frag_step").cast("bigint").alias("hits")))
 
 
 def stitch_fragments(bounds: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive: bool = False,

@@ -54,18 +54,19 @@ def click_pageviews(hits: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive: bo
 
 
 def visits_from_stitched(stitched: DataFrame) -> DataFrame:
-    """Visits from stitched hits: the first and the last hit of each session, joined on session.
+    """Visits from stitched hits, using only the first and the last hit of each session.
 
-    Equal to :func:`click_stream_visit` of the same page views, but it never aggregates
-    or sorts all hits: each side of the join holds one row per session.
+    Equal to :func:`click_stream_visit` of the same page views, but only two rows per
+    session reach the shuffle, so it never sorts or aggregates all hits.
     """
-    first = stitched.filter(F.col("is_new")).select(
-        "session", "guid", "remote_addr", F.col("time_local").alias("inTime"),
-        F.col("request").alias("inPage"), F.col("http_referer").alias("referal"))
-    last = stitched.filter(F.col("is_last")).select(
-        "session", F.col("time_local").alias("outTime"), F.col("request").alias("outPage"),
-        F.col("visit_step").alias("pageVisits"))
-    return first.join(last, "session").select(*VISIT_COLUMNS)
+    ends = stitched.filter(F.col("is_new") | F.col("is_last"))
+    first = F.max(F.when(F.col("is_new"), F.struct("guid", "remote_addr", "time_local", "request", "http_referer")))
+    last = F.max(F.when(F.col("is_last"), F.struct("time_local", "request", "visit_step")))
+    agg = ends.groupBy("session").agg(first.alias("f"), last.alias("l"))
+    return agg.select(F.col("f.guid").alias("guid"), "session", F.col("f.remote_addr").alias("remote_addr"),
+                      F.col("f.time_local").alias("inTime"), F.col("l.time_local").alias("outTime"),
+                      F.col("f.request").alias("inPage"), F.col("l.request").alias("outPage"),
+                      F.col("f.http_referer").alias("referal"), F.col("l.visit_step").alias("pageVisits"))
 
 
 def click_stream_visit(pageviews: DataFrame) -> DataFrame:
