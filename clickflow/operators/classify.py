@@ -53,14 +53,14 @@ def bot_client_classifier(features: DataFrame, labels: DataFrame) -> tuple[DataF
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.feature import VectorAssembler
 
     labelled = features.join(labels.select("guid", F.col("is_bot").cast("double").alias("label")), "guid")
     train = labelled.filter(~is_holdout(F.col("guid")))
+    # One row per labelled client; the regression standardises features internally.
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=200),
+        VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ])
     model = pipeline.fit(train)
     from pyspark.ml.functions import vector_to_array

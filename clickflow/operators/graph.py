@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.session import shared_dir
+from clickflow.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
 
@@ -23,7 +23,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-10, max_iter:
     lineage), where the largest change of the normalised ranks is compared with ``tol``.
     """
     spark: SparkSession = nodes.sparkSession
-    shared_dir(spark)
+    ensure_checkpoint_dir(spark)
     # Both inputs are reused by every iteration; store them once, cut from their lineage.
     nodes = nodes.select("node").repartition("node").checkpoint()
     edges = edges.select("src", "dst", "w").checkpoint()

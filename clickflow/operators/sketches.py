@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions import logline as L
+from clickflow.session import ensure_checkpoint_dir
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
@@ -24,7 +25,9 @@ def approx_daily_visitors(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """
     days = (hits.groupBy(L.day_key(F.col("time_local")).alias("dt"))
             .agg(F.count(F.lit(1)).alias("hits"), F.hll_sketch_agg("guid", lg_k).alias("sketch")))
-    days = days.persist()
+    ensure_checkpoint_dir(hits.sparkSession)
+    # One small row per day; stored once so the whole-input union does not rescan the hits.
+    days = days.checkpoint()
     whole = days.agg(F.lit("all").alias("dt"), F.sum("hits").cast("bigint").alias("hits"),
                      F.hll_union_agg("sketch").alias("sketch"))
     out = days.unionByName(whole)
@@ -74,7 +77,9 @@ def approx_top_clients(hits: DataFrame, counters: int = HEAVY_COUNTERS, min_shar
     every guid with ``min_share`` of all rows is found and one with under half of it is not.
     """
     summaries = hits.select("guid").mapInPandas(_heavy_hitters(counters), "guid string, n long, is_total boolean")
-    merged = summaries.groupBy("guid", "is_total").agg(F.sum("n").cast("bigint").alias("n")).persist()
+    ensure_checkpoint_dir(hits.sparkSession)
+    # At most ``counters`` rows per task: stored once for the total and the selection.
+    merged = summaries.groupBy("guid", "is_total").agg(F.sum("n").cast("bigint").alias("n")).checkpoint()
     total = merged.filter("is_total").agg(F.sum("n")).first()[0] or 0
     bound = total / (counters + 1)
     cut = max(min_share * total - bound, min_share * total * 0.75)

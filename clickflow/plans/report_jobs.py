@@ -104,7 +104,8 @@ def daily_traffic_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_pages_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.top_pages_per_day(S.click_pageviews(load_hits(spark, data_dir)))
+    # Page views are the clean hits one to one, and counting them needs no sessions.
+    return T.top_pages_per_day(load_hits(spark, data_dir))
 
 
 def entry_exit_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:

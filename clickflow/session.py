@@ -74,3 +74,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder: the context's, else one under the shared folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_dir(spark)}/checkpoints"
+    sc.setCheckpointDir(folder)
+    return folder
