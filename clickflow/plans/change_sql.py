@@ -152,8 +152,13 @@ SELECT logfile_name, logfile_offset, count(*) AS deliveries, min(batch_id) AS fi
 FROM binlog_entries GROUP BY logfile_name, logfile_offset HAVING count(*) > 1"""
 
 CHANGE_RECORDS_DAILY_LANDING_SQL = "WITH " + RECORD_CTES + """
-SELECT strftime(make_timestamp(executeTime * 1000), '%Y%m%d') AS dt, logfileName, logfileOffset, row_no,
-       min(batch_id) AS batch_id, any_value(executeTime) AS executeTime, any_value(schemaName) AS schemaName,
-       any_value(tableName) AS tableName, any_value(eventType) AS eventType, arg_min(columns, batch_id) AS columns
-FROM records GROUP BY logfileName, logfileOffset, row_no, 1"""
+SELECT strftime(make_timestamp(f.executeTime * 1000), '%Y%m%d') AS dt, logfileName, logfileOffset, row_no,
+       f.batch_id AS batch_id, f.executeTime AS executeTime, f.schemaName AS schemaName, f.tableName AS tableName,
+       f.eventType AS eventType, f.columns AS columns
+FROM (
+  SELECT logfileName, logfileOffset, row_no,
+         arg_min({'batch_id': batch_id, 'executeTime': executeTime, 'schemaName': schemaName, 'tableName': tableName,
+                  'eventType': eventType, 'columns': columns}, batch_id) AS f
+  FROM records GROUP BY logfileName, logfileOffset, row_no
+)"""
 

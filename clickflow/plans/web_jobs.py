@@ -128,7 +128,8 @@ def range_sort_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_pageviews_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views exported as text lines; returns the lines read back from the files."""
     out = run_dir(spark, "export_pageviews_text")
-    export_pageviews_text(S.click_pageviews(load_hits(spark, data_dir)), out)
+    # Stitched hits carry every hit field (remote_user included) next to session, step and stay.
+    export_pageviews_text(K.stitched_hits(load_hits(spark, data_dir), inclusive=True), out)
     return spark.read.text(out)
 
 

@@ -168,3 +168,13 @@ FRAGMENT_BOUNDS_SQL = "WITH " + FRAGMENT_CTES + (
 
 STITCH_FRAGMENTS_SQL = "WITH " + FRAGMENT_CTES + (
     " SELECT guid, bucket, fragment, session, step_offset, tail_stay FROM stitched")
+
+EXPORT_PAGEVIEWS_TEXT_SQL = "WITH " + session_ctes() + """
+SELECT '(' || concat_ws(chr(1), 'true', coalesce(remote_addr, ''), coalesce(remote_user, ''), coalesce(time_local, ''),
+                        coalesce(request, ''), coalesce(status, ''), coalesce(body_bytes_sent, ''),
+                        coalesce(http_referer, ''), coalesce(http_user_agent, ''), coalesce(guid, ''))
+       || ',' || session || ',' || visit_step || ',' || page_staylong || ')' AS value
+FROM pv"""
+
+WRITE_DAILY_PARTITION_SQL = "WITH " + HITS_CTES + """
+SELECT replace(substr(time_local, 1, 10), '-', '') AS dt, count(*) AS rows FROM hits GROUP BY 1"""

@@ -112,3 +112,11 @@ def test_transaction_sizes(spark):
     tx = {r.begin_offset: (r.data_entries, r.changed_rows, r.tables, r.duration_ms)
           for r in R.transaction_sizes(batches(spark)).collect()}
     assert tx[1000] == (2, 2, 2, 500) and tx[3000] == (0, 0, 0, 0)
+
+
+def test_history_keeps_keys_without_schema(spark):
+    rows = [(1, 1, "ROWDATA", "b", 10, 5, None, "t", "INSERT", [{"before": [], "after": img(id="1")}]),
+            (2, 1, "ROWDATA", "b", 20, 6, None, "t", "UPDATE", [{"before": img(id="1"), "after": img(id="1", v="x")}])]
+    recs = C.change_records(spark.createDataFrame(rows, BINLOG_ENTRY_SCHEMA))
+    hist = ST.row_version_history(recs).orderBy("version").collect()
+    assert [(h.schemaName, h.version, h.valid_to_ms, h.is_current) for h in hist] == [(None, 1, 6, False), (None, 2, None, True)]

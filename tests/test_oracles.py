@@ -31,6 +31,8 @@ CASES = [
     (web.stitch_fragments_job, wsql.STITCH_FRAGMENTS_SQL),
     (web.click_pageviews_skew_safe_job, wsql.CLICK_PAGEVIEWS_STRICT_SQL),
     (web.skew_safe_visits_job, wsql.SKEW_SAFE_VISITS_SQL),
+    (web.export_pageviews_text_job, wsql.EXPORT_PAGEVIEWS_TEXT_SQL),
+    (web.write_daily_partition_job, wsql.WRITE_DAILY_PARTITION_SQL),
     (rep.normalize_log_time_job, rsql.NORMALIZE_LOG_TIME_SQL),
     (rep.add_time_keys_job, rsql.ADD_TIME_KEYS_SQL),
     (rep.add_epoch_millis_job, rsql.ADD_EPOCH_MILLIS_SQL),
@@ -81,8 +83,13 @@ def test_job_matches_statement(spark, sf001, con001, job, sql):
     assert_same(job(spark, sf001), con001, sql)
 
 
-@pytest.mark.parametrize("job,sql", [CASES[5], CASES[13], CASES[18], CASES[46]],
-                         ids=["weblog_origin", "click_stream_visit", "skew_safe", "change_records"])
+ODD = {job.__name__: (job, sql) for job, sql in CASES}
+ODD_CASES = [ODD[n] for n in ("weblog_origin_job", "click_stream_visit_job", "click_pageviews_skew_safe_job",
+                              "change_records_job", "row_version_history_job", "apply_changes_snapshot_job",
+                              "change_records_daily_landing_job", "merged_change_per_batch_job")]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
 def test_job_matches_statement_on_odd_rows(spark, data_root, job, sql):
     """The small copy with nulls, repeated rows and repeated keys."""
     import os
