@@ -134,3 +134,20 @@ def sample_visits(pageviews: DataFrame, percent: int = 1) -> DataFrame:
     """
     bucket = F.pmod(F.conv(F.substring(F.col("session"), -4, 4), 16, 10).cast("int"), F.lit(100))
     return pageviews.filter(bucket < percent)
+
+
+# Request prefixes of the shop's funnel stages, matched exactly (case-sensitive).
+FUNNEL_STAGES = [("product_visits", "/goods/"), ("cart_visits", "/cart"), ("order_visits", "/order/")]
+
+
+def checkout_funnel(pageviews: DataFrame, stages: list[tuple[str, str]] = FUNNEL_STAGES) -> DataFrame:
+    """Per day of visit start: visits, and visits that reached each funnel stage (a request with
+    the stage's prefix anywhere in the visit).
+
+    Per-session flags are boolean maxima, combined map-side, so a very long session is
+    reduced before the shuffle.
+    """
+    flags = [F.max(F.col("request").startswith(prefix).cast("int")).alias(name) for name, prefix in stages]
+    per_visit = pageviews.groupBy("session").agg(F.min("time_local").alias("inTime"), *flags)
+    return (per_visit.groupBy(L.day_key(F.col("inTime")).alias("dt"))
+            .agg(F.count(F.lit(1)).alias("visits"), *[F.sum(name).cast("bigint").alias(name) for name, _ in stages]))

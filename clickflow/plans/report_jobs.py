@@ -176,3 +176,7 @@ def restate_late_days_job(spark: SparkSession, data_dir: str, cutoff: dt.datetim
     if days:
         build(clean.select(*W.HIT_COLUMNS), days)
     return report
+
+
+def checkout_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.checkout_funnel(S.click_pageviews(load_hits(spark, data_dir)))

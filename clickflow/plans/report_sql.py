@@ -191,3 +191,14 @@ SELECT replace(substr(time_local, 1, 10), '-', '') AS dt,
                 THEN 1 ELSE 0 END) AS BIGINT) AS late_hits,
        count(*) AS all_hits
 FROM hits GROUP BY 1 HAVING late_hits > 0"""
+
+CHECKOUT_FUNNEL_SQL = "WITH " + session_ctes() + """, v AS (
+  SELECT session, min(time_local) AS inTime,
+         max(CASE WHEN starts_with(request, '/goods/') THEN 1 ELSE 0 END) AS g,
+         max(CASE WHEN starts_with(request, '/cart') THEN 1 ELSE 0 END) AS c,
+         max(CASE WHEN starts_with(request, '/order/') THEN 1 ELSE 0 END) AS o
+  FROM pv GROUP BY session
+)
+SELECT replace(substr(inTime, 1, 10), '-', '') AS dt, count(*) AS visits, CAST(sum(g) AS BIGINT) AS product_visits,
+       CAST(sum(c) AS BIGINT) AS cart_visits, CAST(sum(o) AS BIGINT) AS order_visits
+FROM v GROUP BY 1"""

@@ -57,6 +57,7 @@ CASES = [
     (rep.visitor_daily_activity_job, rsql.VISITOR_DAILY_ACTIVITY_SQL),
     (rep.sample_visits_job, rsql.SAMPLE_VISITS_SQL),
     (rep.restate_late_days_job, rsql.RESTATE_LATE_DAYS_SQL),
+    (rep.checkout_funnel_job, rsql.CHECKOUT_FUNNEL_SQL),
     (cdc.read_change_entries_job, csql.READ_CHANGE_ENTRIES_SQL),
     (cdc.filter_change_entries_job, csql.FILTER_CHANGE_ENTRIES_SQL),
     (cdc.change_records_job, csql.CHANGE_RECORDS_SQL),
