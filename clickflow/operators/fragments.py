@@ -120,6 +120,7 @@ def stitch_fragments(bounds: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive:
             .withColumn("_chain_first", F.max(F.when(F.col("_new"), F.col("first_time"))).over(run))
             .withColumn("_chain_offset", F.max(F.when(F.col("_new"), F.col("seq_offset"))).over(run))
             .withColumn("session", session_id(F.col("guid"), F.col("_chain_first")))
+            .withColumn("session_start", F.col("_chain_first"))
             .withColumn("step_offset", (F.col("seq_offset") - F.col("_chain_offset")).cast("int"))
             .withColumn("tail_stay", F.when(tail_continues, tail_gap).otherwise(F.lit(default_ms)).cast("bigint"))
             .withColumn("tail_next_request", F.when(tail_continues, F.col("next_first_request")))
@@ -139,7 +140,8 @@ def stitched_hits(hits: DataFrame, bucket_s: int = BUCKET_S, gap_ms: int = SESSI
     frags = session_fragments(hits, bucket_s, gap_ms, inclusive, default_ms)
     stitch = stitch_fragments(fragment_bounds(frags), gap_ms, inclusive, default_ms).select(
         "guid", "bucket", "fragment", "session", "step_offset", "tail_stay", "seq_offset",
-        "first_ms", "last_ms", "prev_last_ms", "next_first_ms", "tail_next_request", "tail_continues")
+        "first_ms", "last_ms", "prev_last_ms", "next_first_ms", "tail_next_request", "tail_continues",
+        "session_start")
     joined = frags.join(stitch, on=["guid", "bucket", "fragment"], how="inner")
     first_in_frag = F.col("frag_step") == 1
     return (joined

@@ -151,3 +151,58 @@ def checkout_funnel(pageviews: DataFrame, stages: list[tuple[str, str]] = FUNNEL
     per_visit = pageviews.groupBy("session").agg(F.min("time_local").alias("inTime"), *flags)
     return (per_visit.groupBy(L.day_key(F.col("inTime")).alias("dt"))
             .agg(F.count(F.lit(1)).alias("visits"), *[F.sum(name).cast("bigint").alias(name) for name, _ in stages]))
+
+
+def _tagged(stitched: DataFrame, extra: list[str]) -> DataFrame:
+    """Each stitched hit as a 'view' row, plus 'entry'/'exit' rows for its session's first and last
+    hit, so page-view and visit measures come from one pass and one aggregation."""
+    base = [F.col(c) for c in extra]
+
+    def tag(kind: str):
+        return F.struct(F.lit(kind).alias("kind"), *base, F.col("time_local").alias("t"),
+                        F.col("session_start").alias("start"), F.col("visit_step").alias("step"),
+                        F.col("page_staylong").alias("stay"))
+
+    tags = F.when(F.col("is_new") & F.col("is_last"), F.array(tag("view"), tag("entry"), tag("exit"))) \
+        .when(F.col("is_new"), F.array(tag("view"), tag("entry"))) \
+        .when(F.col("is_last"), F.array(tag("view"), tag("exit"))) \
+        .otherwise(F.array(tag("view")))
+    return stitched.select(F.explode(tags).alias("r")).select("r.*")
+
+
+def daily_traffic_summary_from_stitched(stitched: DataFrame) -> DataFrame:
+    """:func:`daily_traffic_summary` in one pass over stitched hits (visits keyed by their start day)."""
+    r = _tagged(stitched, ["guid"])
+    view, exit_ = F.col("kind") == "view", F.col("kind") == "exit"
+    dt = F.when(view, L.day_key(F.col("t"))).otherwise(L.day_key(F.col("start")))
+    agg = (r.filter(view | exit_).groupBy(dt.alias("dt"))
+           .agg(F.sum(view.cast("int")).cast("bigint").alias("page_views"),
+                F.countDistinct(F.when(view, F.col("guid"))).alias("visitors"),
+                F.coalesce(F.sum(F.when(view, F.col("stay"))), F.lit(0)).cast("bigint").alias("dwell_ms"),
+                F.sum(exit_.cast("int")).cast("bigint").alias("visits"),
+                F.sum((exit_ & (F.col("step") == 1)).cast("int")).cast("bigint").alias("bounces"),
+                F.avg(F.when(exit_, F.col("step"))).alias("pages_per_visit")))
+    return agg.select("dt", "page_views", "visitors", "dwell_ms", "visits", "bounces", "pages_per_visit")
+
+
+def entry_exit_pages_from_stitched(stitched: DataFrame) -> DataFrame:
+    """:func:`entry_exit_pages` in one pass over stitched hits."""
+    r = _tagged(stitched, ["request"])
+    agg = (r.groupBy("request")
+           .agg(F.sum((F.col("kind") == "view").cast("int")).cast("bigint").alias("views"),
+                F.sum((F.col("kind") == "entry").cast("int")).cast("bigint").alias("entries"),
+                F.sum((F.col("kind") == "exit").cast("int")).cast("bigint").alias("exits")))
+    return agg.filter(F.col("views") > 0)
+
+
+def visitor_daily_activity_from_stitched(stitched: DataFrame) -> DataFrame:
+    """:func:`visitor_daily_activity` in one pass over stitched hits (visits by start day)."""
+    r = _tagged(stitched, ["guid", "request"])
+    view, entry = F.col("kind") == "view", F.col("kind") == "entry"
+    dt = F.when(view, L.day_key(F.col("t"))).otherwise(L.day_key(F.col("start")))
+    agg = (r.filter(view | entry).groupBy("guid", dt.alias("dt"))
+           .agg(F.sum(view.cast("int")).cast("bigint").alias("hits"),
+                F.countDistinct(F.when(view, F.col("request"))).alias("pages"),
+                F.sum(F.when(view, F.col("stay"))).cast("bigint").alias("dwell_ms"),
+                F.sum(entry.cast("int")).cast("bigint").alias("visits")))
+    return agg.filter(F.col("hits") > 0).select("guid", "dt", "hits", "pages", "dwell_ms", "visits")

@@ -99,8 +99,12 @@ def proxy_hits_by_utc_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.proxy_hits_by_utc_hour(tables.load(spark, data_dir, "proxy_hits"))
 
 
+def _stitched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.stitched_hits(load_hits(spark, data_dir), inclusive=True)
+
+
 def daily_traffic_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.daily_traffic_summary(*_views_and_visits(spark, data_dir))
+    return T.daily_traffic_summary_from_stitched(_stitched(spark, data_dir))
 
 
 def top_pages_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +113,7 @@ def top_pages_per_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_exit_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.entry_exit_pages(*_views_and_visits(spark, data_dir))
+    return T.entry_exit_pages_from_stitched(_stitched(spark, data_dir))
 
 
 def bounce_rate_by_entry_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +137,7 @@ def new_vs_returning_visitors_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def visitor_daily_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.visitor_daily_activity(*_views_and_visits(spark, data_dir))
+    return T.visitor_daily_activity_from_stitched(_stitched(spark, data_dir))
 
 
 def sample_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
