@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from clickflow.functions import logline as L
 from clickflow.operators import fragments as K
 from clickflow.operators import weblog as W
+from clickflow.operators.joins import small_side
 from clickflow.sources.access_log import ACCESS_LINE_SCHEMA
 from clickflow.streaming.state import EpochState
 
@@ -51,7 +52,8 @@ def clean_hit_stream(lines: DataFrame, excluded: DataFrame) -> tuple[DataFrame,
     rejected = flagged.filter(F.col("reject_reason").isNotNull()).select(
         "source_file", "line_no", "received_at", "value", "reject_reason")
     valid = flagged.filter(F.col("reject_reason").isNull())
-    pages = F.broadcast(excluded.select("request").filter(F.col("request").isNotNull()))
+    # The excluded-page list is a static table; it is broadcast only after its size is checked.
+    pages = small_side(excluded.select("request").filter(F.col("request").isNotNull()))
     clean = valid.join(pages, "request", "left_anti").select(*W.HIT_COLUMNS, "received_at")
     return clean.withColumn("dt", L.day_key(F.col("time_local"))), rejected
 
