@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import simhash, token_files
+from clickflow.llm import embeddings, quality, secrets, simhash, token_files
 from clickflow.session import run_dir
 from clickflow.tables import load
 
@@ -28,3 +28,22 @@ def token_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents: 4-word shingles, fingerprints at most 4 bits apart."""
     return simhash.near_duplicates(load(spark, data_dir, "documents"), shingle_words=4, radius=4)
+
+
+def embeddings_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate classes of all embeddings with equal labels, at a cosine of 0.93 or more."""
+    return embeddings.near_duplicates(load(spark, data_dir, "embeddings"), cosine=0.93)
+
+
+def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all documents, learned from the labels of those that aren't held out."""
+    return quality.score_quality(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def secrets_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in all documents: counts by kind, a digest of the pattern spans, and all spans as text."""
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    count = "CAST(size(filter(secrets, s -> s.kind = '{0}')) AS BIGINT) AS n_{0}"
+    return secrets.scan_secrets(load(spark, data_dir, "documents")).selectExpr(
+        "doc_id", *[count.format(k) for k in ("assign", "access", "hex")],
+        f"sha2({listed.format('''filter(secrets, s -> s.kind != 'novel')''')}, 256) AS base_sha256", f"{listed.format('secrets')} AS spans")
