@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import embeddings, quality, secrets, simhash, token_files
+from clickflow.llm import chat, embeddings, quality, secrets, sentencepiece, simhash, token_files, urls
 from clickflow.session import run_dir
 from clickflow.tables import load
 
@@ -47,3 +47,24 @@ def secrets_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return secrets.scan_secrets(load(spark, data_dir, "documents")).selectExpr(
         "doc_id", *[count.format(k) for k in ("assign", "access", "hex")],
         f"sha2({listed.format('''filter(secrets, s -> s.kind != 'novel')''')}, 256) AS base_sha256", f"{listed.format('secrets')} AS spans")
+
+
+def chat_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation from the view of each of its participants, with the spans to learn."""
+    return chat.rotate_perspectives(load(spark, data_dir, "conversations"))
+
+
+#: Sites to take or leave; the longest that fits a URL decides.
+SITE_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
+
+
+def urls_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on the URLs of all pages by site rules, and by words in host names where no site rule fits."""
+    return urls.judge_urls(load(spark, data_dir, "pages"), [*(urls.site_rule(*r) for r in SITE_RULES), *urls.WORD_RULES])
+
+
+def sentencepiece_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of all documents, and the texts that the ids decode to."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    tokens = sentencepiece.encode(load(spark, data_dir, "documents"), path)
+    return sentencepiece.decode(tokens, path).withColumn("n_tokens", F.size("ids"))
