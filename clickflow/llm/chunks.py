@@ -33,7 +33,7 @@ class ChunkEncoder:
     The table starts anew beyond ``limit`` chunks, which bounds its memory; results do not depend on it.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]], limit: int = 900_000) -> None:
+    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]], limit: int = 700_000) -> None:
         self.encode_new, self.limit = encode_new, limit
         self._reset()
 

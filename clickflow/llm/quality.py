@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.llm.blocks import text_blocks, texts_of
+from clickflow.session import ensure_checkpoint_dir
 
 STATISTICS = ["log_chars", "log_words", "word_chars", "upper", "digits", "symbols", "beyond_ascii", "spaces", "words_distinct",
               "words_doubled", "lines_distinct", "line_words", "word_ends_marked", "bars"]
@@ -118,6 +119,19 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000) -> RuleScore:
+    """Learn rules from ``labels`` (doc_id, quality) of the documents that aren't held out."""
+    stats = with_statistics(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(~held_out()))
+    marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("label"))
+    return fit_rules(stats.join(marks, "doc_id"), max_rows=max_rows)
+
+
+def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """``docs`` (with columns doc_id and text) without the rows whose quality score is below ``threshold``."""
+    score = fit_quality(docs, labels).column()
+    return with_statistics(docs, keep=tuple(docs.columns)).where(score >= threshold).select(*docs.columns)
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_rows: int = 50_000) -> DataFrame:
     """Score whole texts: doc_id, held_out, score (0 to 1, higher for label 1) and predicted (1 from ``threshold`` on).
 
@@ -126,6 +140,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, ma
     labels are left out and repeated ones count as often as they occur. Null and empty
     texts are scored alike. An empty table gives no rows.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     stats = with_statistics(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).checkpoint()
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("label"))
     score = fit_rules(stats.where(~held_out()).join(marks, "doc_id"), max_rows=max_rows).column()

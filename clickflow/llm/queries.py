@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import chat, embeddings, quality, secrets, sentencepiece, simhash, token_files, urls
+from clickflow.llm import chat, decontaminate, embeddings, passages, quality, secrets, sentencepiece, simhash, token_files, urls
 from clickflow.session import run_dir
 from clickflow.tables import load
 
@@ -68,3 +68,13 @@ def sentencepiece_query(spark: SparkSession, data_dir: str) -> DataFrame:
     path = tokenizer_file("piece_bpe_32k.model")
     tokens = sentencepiece.encode(load(spark, data_dir, "documents"), path)
     return sentencepiece.decode(tokens, path).withColumn("n_tokens", F.size("ids"))
+
+
+def decontaminate_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents that hold an item of the benchmark."""
+    return decontaminate.find_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that all documents share with an earlier one."""
+    return passages.shared_passages(load(spark, data_dir, "documents"))

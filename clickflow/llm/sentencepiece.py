@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -87,21 +88,36 @@ def chunker(path: str) -> Callable[[str], list[str]]:
     return cut
 
 
-def _encode(path: str, threads: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class TextEncoder:
+    """Piece ids of whole texts by the rebuilt tokenizer, each new chunk held against the model."""
+
+    def __init__(self, path: str, threads: int) -> None:
         os.environ["RAYON_NUM_THREADS"], os.environ["TOKENIZERS_PARALLELISM"] = str(threads), "true"
-        tokenizer, reference, cut = build_tokenizer(path), SentencePieceProcessor(model_file=path), chunker(path)
+        self.tokenizer, self.reference, self.threads = build_tokenizer(path), SentencePieceProcessor(model_file=path), threads
+        self.cut, self.chunks = chunker(path), ChunkEncoder(self._new_chunks)
+
+    def _new_chunks(self, chunks: list[str]) -> list[list[int]]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        for chunk, own, other in zip(chunks, ids, self.reference.encode(chunks, num_threads=self.threads)):
+            if own != other:
+                raise ValueError(f"the rebuilt tokenizer and the model disagree on {chunk[:200]!r}")
+        return ids
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return self.chunks.encode([self.cut(t) for t in texts])
+
 
-        def encode_new(chunks: list[str]) -> list[list[int]]:
-            ids = [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-            for chunk, own, other in zip(chunks, ids, reference.encode(chunks, num_threads=threads)):
-                if own != other:
-                    raise ValueError(f"the rebuilt tokenizer and the model disagree on {chunk[:200]!r}")
-            return ids
+@cache
+def text_encoder(path: str, threads: int) -> TextEncoder:
+    """One encoder per worker process, so that tasks go on with the chunks of earlier ones."""
+    return TextEncoder(path, threads)
 
-        encoder = ChunkEncoder(encode_new)
+
+def _encode(path: str, threads: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(path, threads)
         for block in text_blocks(batches, "text"):
-            ids, counts = encoder.encode([cut(t) for t in texts_of(block, "text")])
+            ids, counts = encoder.encode(texts_of(block, "text"))
             ends = np.concatenate([[0], np.cumsum(counts)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists], ["doc_id", "ids"])
@@ -120,6 +136,11 @@ def encode(docs: DataFrame, model_path: str, threads: int = 2, id_col: str = "do
             .mapInArrow(_encode(model_path, threads), "doc_id long, ids array<int>"))
 
 
+@cache
+def decoder(path: str) -> Decoder:
+    return Decoder(path)
+
+
 class Decoder:
     """Texts of piece ids. The bytes of most pieces are joined from a table; the tokenizers library decodes the rest."""
 
@@ -139,12 +160,9 @@ class Decoder:
 
 def decode(tokens: DataFrame, model_path: str, ids_col: str = "ids", to: str = "text") -> DataFrame:
     """``tokens`` with the text of its ids as column ``to``; null ids give null."""
-    held: list[Decoder] = []
-
     @F.pandas_udf("string")
     def texts(ids):
-        if not held:
-            held.append(Decoder(model_path))
-        return ids.map(lambda i: None if i is None else held[0].text(i.tolist()))
+        text = decoder(model_path).text
+        return ids.map(lambda i: None if i is None else text(i.tolist()))
 
     return tokens.withColumn(to, texts(F.col(ids_col)))

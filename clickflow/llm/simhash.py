@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from clickflow.llm.blocks import text_blocks, texts_of, whole_groups
 from clickflow.llm.components import connected_components
+from clickflow.session import ensure_checkpoint_dir
 
 TILE = 1024
 
@@ -140,11 +141,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, bl
     are fingerprinted and linked but never name a component; one made of them alone has a null
     component_id. Repeated rows are all returned; an empty table gives none.
     """
-    path_free = fingerprints(docs, shingle_words, id_col, text_col).checkpoint(eager=True)
-    distinct = path_free.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    prints = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
     roots = connected_components(fingerprint_links(distinct.select("fingerprint"), radius, blocks))
     classes = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
                .select("fingerprint", "low", F.coalesce("root", "fingerprint").alias("root")))
     named = classes.join(classes.groupBy("root").agg(F.min("low").alias("component_id")), "root").select("fingerprint", "component_id")
-    return (path_free.join(named, "fingerprint")
+    return (prints.join(named, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """One document of each class of ``docs``: the one with the smallest doc_id. Rows without an id stay."""
+    classes = near_duplicates(docs, shingle_words, radius)
+    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
+    named = docs.where("doc_id IS NOT NULL")
+    return named.join(kept, named["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))

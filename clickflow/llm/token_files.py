@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ from clickflow.session import run_dir
 
 #: Byte lengths of the four ranks that each control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
-PLAIN_WORD = re.compile(r"[A-Za-z]+")
+LATIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+AFTER_WORD = re.compile(r"(?<=[a-zß-öø-ÿ])([,.])(?=[ \n])")
 
 
 def pack(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,54 +51,64 @@ def unpack(control: np.ndarray, data: np.ndarray) -> np.ndarray:
     return raw.view("<u4").ravel()
 
 
-def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
-    """A function for the ids of short chunks without inner spaces.
+class TextEncoder:
+    """Ids of whole texts, encoded by way of their distinct words.
 
-    Where the tokenizer ignores case and sets commas and full stops apart, which a few
-    probes tell, chunks are cut down to their bare word first, so ``The``, ``the,`` and
-    ``the`` are encoded once.
+    Where the tokenizer ignores case and sets letters apart from other characters, which a
+    few probes tell, Latin texts are lower-cased and commas and full stops after words split
+    off first. Then ``The``, ``the,`` and ``the`` are one word, and the model spells it out directly.
     """
-    def whole(chunks: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
-    def model(word: str) -> list[int]:
-        return [t.id for t in tokenizer.model.tokenize(word)]
-
-    a, b, comma, stop = whole(["Probing", "probing", ",", "."])
-    if a != b or whole(["Probing,", "probing.", "probing.,"])[:2] != [b + comma, b + stop] or model("probing") != b:
-        return whole
-    words: dict[str, list[int]] = {}
-
-    def encode(chunks: list[str]) -> list[list[int]]:
-        if len(words) > 500_000:
-            words.clear()
-        out: list[list[int]] = [[]] * len(chunks)
-        rest = []
-        for i, chunk in enumerate(chunks):
-            bare = chunk[:-1] if chunk[-1:] in (",", ".") else chunk
-            if not PLAIN_WORD.fullmatch(bare):
-                rest.append(i)
-                continue
-            bare = bare.lower()
-            ids = words.get(bare)
-            if ids is None:
-                ids = words[bare] = model(bare)
-            out[i] = ids if len(bare) == len(chunk) else ids + (comma if chunk[-1] == "," else stop)
-        for i, ids in zip(rest, whole([chunks[i] for i in rest])):
+
+    def __init__(self, path: str) -> None:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        letters = "".join(c for c in map(chr, range(256)) if LATIN_WORD.fullmatch(c))
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda c: [(c, None)]
+        self.spelling = str.maketrans({c: "".join(part for part, _ in split(c)) for c in letters})
+        texts = ["Probing, élan. ÜBER. naïve.", "probing , élan . über . naïve ."]
+        plain = [i for word in texts[1].split() for i in (self._word(word) if LATIN_WORD.fullmatch(word) else self._whole([word])[0])]
+        self.folds = self._whole(texts) == [plain, plain]
+        self.words = ChunkEncoder(self._new_words)
+
+    def _whole(self, chunks: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    def _word(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))]
+
+    def _new_words(self, words: list[str]) -> list[list[int]]:
+        out = [self._word(w) if self.folds and LATIN_WORD.fullmatch(w) else None for w in words]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(rest, self._whole([words[i] for i in rest])):
             out[i] = ids
         return out
 
-    return encode
+    def _cut(self, text: str) -> list[str]:
+        if self.folds:
+            try:
+                text.encode("latin-1")
+                text = AFTER_WORD.sub(r" \1", text.lower())
+            except UnicodeEncodeError:  # folding other alphabets could differ from the tokenizer's way
+                pass
+        return text.replace("\n", " ").split(" ")
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and how many belong to each."""
+        return self.words.encode([self._cut(t) for t in texts])
+
+
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder per worker process, so that tasks go on with the words of earlier ones."""
+    return TextEncoder(path)
 
 
 def _tokenise(tokenizer_path: str, end_id: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        encoder = ChunkEncoder(word_encoder(tokenizer))
+        encoder = text_encoder(tokenizer_path)
         end = np.array([] if end_id is None else [end_id], np.uint32)
         for block in text_blocks(batches, "text"):
-            ids, counts = encoder.encode([t.replace("\n", " ").split(" ") for t in texts_of(block, "text")])
+            ids, counts = encoder.encode(texts_of(block, "text"))
             ends = np.cumsum(counts)
             rows = [np.concatenate([ids[e - n : e], end]).astype("<u4").tobytes() for e, n in zip(ends, counts)]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "ids"])
