@@ -119,7 +119,7 @@ def _project(space: Space, start: np.ndarray) -> Callable[[Batches], Batches]:
     return run
 
 
-def fit_space(texts: DataFrame, items: list[Item], dimensions: int = 96, common: float = 0.05, seed: int = 11) -> Space:
+def fit_space(texts: DataFrame, items: list[Item], dimensions: int = 96, common: float = 0.01, seed: int = 11) -> Space:
     """Weights and latent directions of the items' terms over all passages of ``texts`` (column ``text``).
 
     Terms in more than the share ``common`` of cells weigh nothing. Only sums of the size of the
@@ -155,6 +155,10 @@ def _search(space: Space, items: list[Item], cosine: float, shared: float, answe
     terms, cell, first = space.cells([i.words for i in items])
     wanted = _unit(space.passages(terms, cell, first, space.directions)).astype(np.float32)
     item_of = np.repeat(np.arange(len(items)), np.diff(first))
+    holds = np.zeros((len(space.weights), len(items)), bool)
+    holds[terms, item_of[cell]] = True
+    # What a passage must at least share with an item, measured in weights, before words are compared.
+    least = 0.5 * shared * np.minimum.reduceat(space.passages(terms, cell, first, np.ones((len(space.weights), 1)))[:, 0], first[:-1])
 
     def run(batches: Batches) -> Batches:
         for block in text_blocks(batches, "text", 1_000_000):
@@ -162,9 +166,22 @@ def _search(space: Space, items: list[Item], cosine: float, shared: float, answe
             terms, cell, first = space.cells(texts)
             rows = _unit(space.passages(terms, cell, first, space.directions)).astype(np.float32)
             best: dict[tuple[int, int], tuple[float, float, int]] = {}
+            begin, end = np.searchsorted(cell, np.arange(len(rows))), np.searchsorted(cell, np.arange(len(rows)) + 1, "right")
+            last = np.zeros(len(rows), bool)
+            last[first[1:] - 1] = True
+            end = np.where(last, np.searchsorted(cell, np.arange(len(rows)), "right"), end)
             for at in range(0, len(rows), 20_000):
                 near = rows[at : at + 20_000] @ wanted.T
-                for p, q in zip(*np.nonzero(near >= cosine)):
+                p, q = np.nonzero(near >= cosine)
+                n = end[p + at] - begin[p + at]
+                p, q, n = p[n > 0], q[n > 0], n[n > 0]
+                if not len(p):
+                    continue
+                starts = np.cumsum(n) - n
+                term = terms[np.repeat(begin[p + at] - starts, n) + np.arange(n.sum())]
+                common = np.add.reduceat(holds[term, np.repeat(item_of[q], n)] * space.weights[term], starts)
+                enough = common >= least[item_of[q]]
+                for p, q in zip(p[enough].tolist(), q[enough].tolist()):
                     doc = int(np.searchsorted(first, p + at, "right")) - 1
                     item, n = items[item_of[q]], int(item_of[q])
                     from_ = max(0, (int(p) + at - int(first[doc])) * CELL - len(item.words))

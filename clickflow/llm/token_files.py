@@ -21,6 +21,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -106,36 +107,50 @@ def text_encoder(path: str) -> TextEncoder:
 def _tokenise(tokenizer_path: str, end_id: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
-        end = np.array([] if end_id is None else [end_id], np.uint32)
         for block in text_blocks(batches, "text"):
             ids, counts = encoder.encode(texts_of(block, "text"))
             ends = np.cumsum(counts)
-            rows = [np.concatenate([ids[e - n : e], end]).astype("<u4").tobytes() for e, n in zip(ends, counts)]
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "ids"])
+            if end_id is not None:
+                ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), _binary(ends * 4, ids.astype("<u4").view(np.uint8))], ["doc_id", "ids"])
 
     return run
 
 
-def _narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        flat = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
-        ids, n = np.unique(flat, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(ids.astype(np.int64)), pa.array(n)], ["token_id", "n"])
+def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(0, np.int64)
+    for block in text_blocks(batches, "ids"):
+        seen = np.bincount(np.frombuffer(b"".join(block.column("ids").to_pylist()), "<u4"))
+        total = np.pad(total, (0, max(0, len(seen) - len(total))))
+        total[: len(seen)] += seen
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token_id", "n"])
+
+
+def _binary(ends: np.ndarray, data: np.ndarray) -> pa.Array:
+    """A column of byte strings that stand in a row in ``data``, each up to its end."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _slots(n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ids go when each document is filled up to full control bytes: the place of each id, and the documents' ends."""
+    ends = np.cumsum(-(-n // 4) * 4)
+    return np.arange(n.sum()) + np.repeat(ends - (-(-n // 4) * 4) - (np.cumsum(n) - n), n), ends
 
 
 def _pack_rows(rank_of: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            control, data, n = [], [], []
-            for ids in batch.column("ids").to_pylist():
-                ranks = rank_of[np.frombuffer(ids, "<u4")]
-                n.append(len(ranks))
-                c, d = pack(np.concatenate([ranks, np.zeros(-len(ranks) % 4, np.uint32)]))
-                control.append(c.tobytes())
-                data.append(d.tobytes())
+        for block in text_blocks(batches, "ids"):
+            n = pc.binary_length(block.column("ids")).to_numpy().astype(np.int64) // 4
+            place, ends = _slots(n)
+            ranks = np.zeros(ends[-1], np.uint32)
+            ranks[place] = rank_of[np.frombuffer(b"".join(block.column("ids").to_pylist()), "<u4")]
+            control, data = pack(ranks)
+            bytes_before = np.concatenate([[0], np.cumsum(LENGTHS[control].sum(1, dtype=np.int64))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("row"), pa.array(n, pa.int64()), pa.array(control, pa.binary()),
-                 pa.array(data, pa.binary())], ["doc_id", "row", "n_tokens", "control", "data"])
+                [block.column("doc_id"), block.column("row"), pa.array(n), _binary(ends // 4, control), _binary(bytes_before[ends // 4], data)],
+                ["doc_id", "row", "n_tokens", "control", "data"])
 
     return run
 
@@ -154,7 +169,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
      .withColumn("row", F.monotonically_increasing_id()).write.options(**options).parquet(staged))
     rows = spark.read.parquet(staged)
     # At most one row per entry of the vocabulary reaches the driver.
-    counts = (rows.select("ids").mapInArrow(_narrow, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
+    counts = (rows.select("ids").mapInArrow(_count_ids, "token_id long, n long").groupBy("token_id").agg(F.sum("n").alias("n"))
               .orderBy(F.desc("n"), "token_id").toPandas())
     ranked = counts["token_id"].to_numpy(np.int64)
     rank_of = np.zeros(int(ranked.max()) + 1 if len(ranked) else 1, np.uint32)
@@ -169,13 +184,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
 def _unpack_rows(token_ids: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for control, data, n in zip(*(batch.column(c).to_pylist() for c in ("control", "data", "n_tokens"))):
-                ranks = unpack(np.frombuffer(control, np.uint8), np.frombuffer(data, np.uint8))
-                rows.append(token_ids[ranks[:n]].tobytes())
+        for block in text_blocks(batches, "data", 1_000_000):
+            control, data = (np.frombuffer(b"".join(block.column(c).to_pylist()), np.uint8) for c in ("control", "data"))
+            n = block.column("n_tokens").to_numpy()
+            ids = token_ids[unpack(control, data)[_slots(n)[0]]]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "shard", "row", "n_tokens")), pa.array(rows, pa.binary())],
+                [*(block.column(c) for c in ("doc_id", "shard", "row", "n_tokens")), _binary(np.cumsum(n) * 4, ids.view(np.uint8))],
                 ["doc_id", "shard", "row", "n_tokens", "ids"])
 
     return run
