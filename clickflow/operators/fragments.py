@@ -180,11 +180,12 @@ def click_pageviews_skew_safe(hits: DataFrame, bucket_s: int = BUCKET_S, inclusi
 def range_sort_hits(hits: DataFrame, partitions: int = 100) -> DataFrame:
     """Lay hits out in ``partitions`` evenly sized ranges, globally sorted by (guid, ts, tie-break).
 
-    Range bounds come from a sample, so one busy client spreads over several ranges.
+    Range bounds come from a sample, so one busy client spreads over several ranges. Hits of one
+    client at one time stay in one range.
     Adds ``part``, the range number.
     """
     keyed = hits if "ts_ms" in hits.columns else hits.withColumn("ts_ms", L.hit_epoch_ms(F.col("time_local")))
     order = ["guid", "ts_ms", *TIE_BREAK]
-    return (keyed.repartitionByRange(partitions, *order)
+    return (keyed.repartitionByRange(partitions, "guid", "ts_ms")
             .sortWithinPartitions(*order)
             .withColumn("part", F.spark_partition_id()))

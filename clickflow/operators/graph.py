@@ -21,6 +21,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-10, max_iter:
     each iteration is one join and one aggregation with no global sum; the result is
     normalised at the end. Iterates are checkpointed every ``check_every`` steps (cutting
     lineage), where the largest change of the normalised ranks is compared with ``tol``.
+    Ranks that don't settle within ``max_iter`` steps are an error.
     """
     spark: SparkSession = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -52,4 +53,6 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-10, max_iter:
                     prev_norm = norm
                     break
             prev_norm = norm.checkpoint()
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
     return prev_norm.select(F.col("node"), F.col("r").alias("rank"))

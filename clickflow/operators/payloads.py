@@ -41,7 +41,9 @@ def _decoder(layout: str):
                 rows.append({"corrupt": True, **{n: None for n in RECORD_NAMES}})
             else:
                 rows.append({"corrupt": False, **rec})
-        return pd.DataFrame(rows, columns=["corrupt", *RECORD_NAMES])
+        # Beside nulls, pandas would turn plain integers into floats and lose their last digits.
+        return pd.DataFrame({n: pd.Series([r[n] for r in rows], dtype="Int64" if n in PW.INT_FIELDS else object)
+                             for n in ["corrupt", *RECORD_NAMES]})
 
     return decode
 

@@ -39,21 +39,18 @@ def add_epoch_millis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.add_epoch_millis(load_hits(spark, data_dir)).select("guid", "time_local", "epoch_ms", "day_start_ms")
 
 
-def select_run_day_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
-                       offset_days: int = -1) -> DataFrame:
-    """Write hits by day, then read back one relative day.
+def select_run_day_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, offset_days: int = 0,
+                       table: str | None = None) -> DataFrame:
+    """Hits of one relative day: ``as_of`` (default the current UTC date) plus ``offset_days``.
 
-    ``as_of`` defaults to the day after the latest hit, so the default offset -1 selects
-    the last day of the data ("yesterday" for a run right after it).
+    Reads the day-partitioned hit table at ``table``; without one, writes it from the raw lines first.
     """
-    out = run_dir(spark, "select_run_day")
     hits = with_dt(load_hits(spark, data_dir))
-    write_daily_partition(hits, out)
-    table = read_daily_table(spark, out, hits.schema)
-    if as_of is None:
-        last = table.agg(F.max("dt")).first()[0]
-        as_of = (dt.datetime.strptime(last, "%Y%m%d").date() + dt.timedelta(days=1)) if last else dt.date.today()
-    return D.select_run_day(table, as_of, offset_days)
+    if table is None:
+        table = run_dir(spark, "select_run_day")
+        write_daily_partition(hits, table)
+    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
+    return D.select_run_day(read_daily_table(spark, table, hits.schema), as_of, offset_days)
 
 
 def hourly_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +65,10 @@ def rejected_lines_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per day tag and reason; the rejected lines are also written to a quarantine folder."""
     out = run_dir(spark, "rejected_lines")
     rejected = Q.rejected_lines(load_lines(spark, data_dir))
-    (rejected.select("source_file", "line_no", "received_at", "value", "event_time", "reject_reason")
-     .write.mode("overwrite").partitionBy("reject_reason").parquet(out))
-    return Q.rejected_lines_report(spark.read.parquet(out))
+    rejected = rejected.select("source_file", "line_no", "received_at", "value", "event_time", "reject_reason")
+    rejected.write.mode("overwrite").partitionBy("reject_reason").parquet(out)
+    # With its schema given, a log without any rejected line gives an empty report.
+    return Q.rejected_lines_report(spark.read.schema(rejected.schema).parquet(out))
 
 
 def duplicate_lines_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,40 +143,39 @@ def sample_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "session", "visit_step", "guid", "time_local", "request", "page_staylong")
 
 
-def restate_late_days_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Days with clean lines received after ``cutoff``; rewrites exactly what they affect.
+def restate_late_days_job(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None,
+                          out: str | None = None) -> DataFrame:
+    """Days with clean lines received after ``cutoff``, with their late and total hits; rebuilds what they affect.
 
-    ``cutoff`` defaults to the latest hit time of the data. The three daily tables are first
-    built from the lines received by the cutoff; then the listed days, plus every day
-    touched by a session that reaches into them, are rebuilt from the full input with
-    dynamic partition overwrite. Returns the list of days with their late and total hits.
+    ``cutoff`` defaults to the latest hit time of the data. The three daily tables under ``out``
+    (a new folder by default) are first built from the lines received by the cutoff. Then the hits
+    of the listed days are replaced. A late hit may also join or move sessions that reach into
+    neighbouring days, so page views and visits are replaced on every day that a session
+    of a listed day touches, each day from all of its sessions. All other days stay as they are.
     """
-    from clickflow.operators.weblog import clean_lines
     lines, excluded = load_lines(spark, data_dir), load_excluded(spark, data_dir)
-    clean = clean_lines(lines, excluded)
+    clean = W.clean_lines(lines, excluded)
     if cutoff is None:
         cutoff = clean.agg(F.max(L.hit_timestamp(F.col("time_local")))).first()[0]
     report = Q.restate_late_days(clean, cutoff)
-    out = run_dir(spark, "restate_late_days")
-    cut = F.lit(cutoff).cast("timestamp")
+    out = out or run_dir(spark, "restate_late_days")
 
-    def build(hits: DataFrame, days: list[str] | None) -> None:
+    def tables_of(hits: DataFrame) -> dict[str, DataFrame]:
         views = S.click_pageviews(hits)
-        visits = S.click_stream_visit(views)
-        if days is not None:
-            touched = (with_dt(views).filter(F.col("dt").isin(days)).select("session").distinct())
-            views = views.join(touched, "session", "left_semi")
-            visits = visits.join(touched, "session", "left_semi")
-            hits = with_dt(hits).filter(F.col("dt").isin(days)).drop("dt")
-        write_daily_partition(with_dt(hits), f"{out}/weblog_origin")
-        write_daily_partition(with_dt(views), f"{out}/click_pageviews")
-        write_daily_partition(with_dt(visits, "inTime"), f"{out}/click_stream_visit")
-
-    before = clean.filter(F.col("received_at") <= cut).select(*W.HIT_COLUMNS)
-    build(before, None)
-    days = [r.dt for r in report.select("dt").collect()]
-    if days:
-        build(clean.select(*W.HIT_COLUMNS), days)
+        return {"weblog_origin": with_dt(hits), "click_pageviews": with_dt(views),
+                "click_stream_visit": with_dt(S.click_stream_visit(views), "inTime")}
+
+    for name, table in tables_of(clean.filter(F.col("received_at") <= F.lit(cutoff).cast("timestamp")).select(*W.HIT_COLUMNS)).items():
+        write_daily_partition(table, f"{out}/{name}")
+    late = [r.dt for r in report.select("dt").collect()]
+    if late:
+        whole = tables_of(clean.select(*W.HIT_COLUMNS))
+        views = whole["click_pageviews"]
+        sessions = views.filter(F.col("dt").isin(late)).select("session").distinct()
+        touched = [r.dt for r in views.join(sessions, "session", "left_semi").select("dt").distinct().collect()]
+        for name, table in whole.items():
+            days = late if name == "weblog_origin" else sorted({*late, *touched})
+            write_daily_partition(table.filter(F.col("dt").isin(days)), f"{out}/{name}", days)
     return report
 
 

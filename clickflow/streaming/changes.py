@@ -106,11 +106,12 @@ def dedupe_change_messages_stream(spark: SparkSession, messages: DataFrame, outp
 
     A payload stays in state until ``window_ms`` of message time have passed since its latest
     copy (resends follow each other within that window), then its earliest copy is emitted
-    once, decoded. Counting
+    once, decoded. Messages that arrive behind the watermark are never lost: a payload seen for the
+    first time is emitted at once, however late; a resend later than the window counts as new. Counting
     is combined per task before the shuffle, so a payload sent very many times is cheap.
     """
     st = EpochState(spark, f"{checkpoint}/state", output, DEDUPE_STATE, DEDUPE_OUT, _dedupe_step(window_ms),
-                    _dedupe_out, F.unix_millis(F.col("msg_timestamp")), window_ms)
+                    _dedupe_out, F.unix_millis(F.col("msg_timestamp")), window_ms, keep_late=True)
     _run(messages.writeStream.foreachBatch(st).option("checkpointLocation", f"{checkpoint}/query"))
     if end_of_input:
         st.finish()

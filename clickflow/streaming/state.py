@@ -31,14 +31,16 @@ class EpochState:
     ``step(batch, state, watermark_ms) -> (emit, new_state)`` turns a micro-batch and the
     previous state (None at the start) into rows to emit and the state to keep;
     ``flush(state) -> emit`` closes all open state at the end of input. ``event_ms`` is the
-    expression of a batch row's event time in epoch milliseconds.
+    expression of a batch row's event time in epoch milliseconds. Rows behind the watermark are
+    left out unless ``keep_late`` is set.
     """
 
     def __init__(self, spark: SparkSession, root: str, output: str, state_schema: T.StructType,
-                 emit_schema: T.StructType, step: Callable, flush: Callable, event_ms, delay_ms: int):
+                 emit_schema: T.StructType, step: Callable, flush: Callable, event_ms, delay_ms: int,
+                 keep_late: bool = False):
         self.spark, self.root, self.output = spark, root.rstrip("/"), output.rstrip("/")
         self.state_schema, self.emit_schema, self.step, self.flush = state_schema, emit_schema, step, flush
-        self.event_ms, self.delay_ms = event_ms, delay_ms
+        self.event_ms, self.delay_ms, self.keep_late = event_ms, delay_ms, keep_late
 
     def _slot(self, k: int) -> str:
         return f"{self.root}/slot={k}"
@@ -73,7 +75,7 @@ class EpochState:
             batch_max = batch.agg(F.max(self.event_ms)).first()[0]
             max_ms = max([v for v in (prev_max, batch_max) if v is not None], default=None)
             prev_wm = None if prev_max is None else prev_max - self.delay_ms
-            on_time = batch if prev_wm is None else batch.filter(self.event_ms >= F.lit(prev_wm))
+            on_time = batch if prev_wm is None or self.keep_late else batch.filter(self.event_ms >= F.lit(prev_wm))
             wm = None if max_ms is None else max_ms - self.delay_ms
             emit, new_state = self.step(on_time, state, wm)
             # The new state must be written before the old slot can be reused by the next epoch.

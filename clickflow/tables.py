@@ -21,6 +21,8 @@ def spread(df: DataFrame) -> DataFrame:
     one row group would otherwise be parsed by a single task. Round-robin repartitioning
     sorts rows first, so a retried task gets the same rows.
     """
+    if not df.sparkSession.sparkContext.master.startswith("local"):
+        return df  # a cluster often has more slots than splits, and shuffling raw text would not pay
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)

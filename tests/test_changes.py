@@ -120,3 +120,14 @@ def test_history_keeps_keys_without_schema(spark):
     recs = C.change_records(spark.createDataFrame(rows, BINLOG_ENTRY_SCHEMA))
     hist = ST.row_version_history(recs).orderBy("version").collect()
     assert [(h.schemaName, h.version, h.valid_to_ms, h.is_current) for h in hist] == [(None, 1, 6, False), (None, 2, None, True)]
+
+
+def test_loose_documents_keep_their_text(spark):
+    from clickflow.operators.change_docs import conform_change_records
+
+    head = '{"logfileName":"b","logfileOffset":"7","executeTime":8,"schemaName":"s","tableName":"t","eventType":"insert","columns":'
+    good = head + '{"a":12.50,"b":null,"c":"x \\u00e9","d":{"e":[1.0,true]},"f":""}}'
+    bodies = [good, f" {good}\n", good + "]", good + "] junk", good + " junk", good + ',"x":1', json.dumps(good), "[1]", "", None]
+    rows = conform_change_records(spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")).orderBy("doc_id").collect()
+    assert [r.error for r in rows] == [None, None] + ["bad_json"] * 8
+    assert rows[0].columns == {"a": "12.50", "b": "null", "c": "x é", "d": '{"e":[1.0,true]}', "f": ""} and rows[0].logfileOffset == 7

@@ -1,5 +1,7 @@
 """Every job that has a DuckDB statement of its result returns exactly those rows."""
 
+import datetime as dt
+
 import pytest
 
 from clickflow.plans import change_jobs as cdc
@@ -10,6 +12,12 @@ from clickflow.plans import web_jobs as web
 from clickflow.plans import web_sql as wsql
 from tests.rows import assert_same, duck
 
+
+def last_day(spark, data_dir):
+    """The last day of the tables, as seen from the day after."""
+    return rep.select_run_day_job(spark, data_dir, dt.date(2026, 3, 8), -1)
+
+
 CASES = [
     (web.read_access_log_job, wsql.READ_ACCESS_LOG_SQL),
     (web.parse_access_log_job, wsql.PARSE_ACCESS_LOG_SQL),
@@ -36,7 +44,7 @@ CASES = [
     (rep.normalize_log_time_job, rsql.NORMALIZE_LOG_TIME_SQL),
     (rep.add_time_keys_job, rsql.ADD_TIME_KEYS_SQL),
     (rep.add_epoch_millis_job, rsql.ADD_EPOCH_MILLIS_SQL),
-    (rep.select_run_day_job, rsql.SELECT_RUN_DAY_SQL),
+    (last_day, rsql.SELECT_RUN_DAY_SQL),
     (rep.hourly_traffic_job, rsql.HOURLY_TRAFFIC_SQL),
     (rep.late_arrivals_by_day_job, rsql.LATE_ARRIVALS_BY_DAY_SQL),
     (rep.rejected_lines_report_job, rsql.REJECTED_LINES_REPORT_SQL),

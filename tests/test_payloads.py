@@ -1,6 +1,7 @@
 """Protobuf payloads: fixed bytes in both layouts, round trips, corrupt input."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickflow.functions import protowire as PW
 from clickflow.operators.payloads import decode_changes, encode_changes
@@ -93,3 +94,12 @@ def test_agrees_with_protobuf_runtime():
             continue
         assert ours is not None
         assert ours["logfileName"] == theirs.logfileName and ours["executeTime"] == theirs.executeTime
+
+
+def test_large_integers_beside_a_corrupt_payload(spark):
+    values = [2 ** 63 - 1, -1, 2 ** 53 + 1]
+    rows = spark.createDataFrame([(1, i, 0, "b", v, v, "s", "t", "insert", {"id": "1"}) for i, v in enumerate(values)], RECORD_SCHEMA)
+    payloads = encode_changes(rows).select("entry_seq", F.col("payload").alias("value"))
+    bad = spark.createDataFrame([(9, b"\xff")], "entry_seq long, value binary")
+    got = {r.entry_seq: (r.corrupt, r.logfileOffset, r.executeTime) for r in decode_changes(payloads.union(bad).coalesce(1)).collect()}
+    assert got == {**{i: (False, v, v) for i, v in enumerate(values)}, 9: (True, None, None)}

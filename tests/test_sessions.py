@@ -117,6 +117,7 @@ def test_gaps_and_sequence(spark):
 def test_range_sort_layout(spark):
     rows = [("hot", f"2019-11-01 {h:02d}:{m:02d}:00", "/a") for h in range(24) for m in range(60)]
     rows += [(f"u{i}", "2019-11-01 10:00:00", "/b") for i in range(200)]
+    rows += [("hot", f"2019-11-01 {h:02d}:30:00", f"/tie{i}") for h in range(24) for i in range(3)]
     laid = K.range_sort_hits(hits(spark, rows), partitions=10).collect()
     parts = {}
     for r in laid:
@@ -124,7 +125,7 @@ def test_range_sort_layout(spark):
     assert len(parts) > 3
     order = sorted(parts)
     for a, b in zip(order, order[1:]):
-        assert max(parts[a]) <= min(parts[b])
+        assert max(parts[a]) < min(parts[b])
     mean = len(laid) / 10
     assert max(len(v) for v in parts.values()) <= 2 * mean + 1
 

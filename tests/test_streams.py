@@ -108,3 +108,16 @@ def test_snapshot_stream_equals_batch(spark, scratch):
     from clickflow.operators.change_state import apply_changes_snapshot
     want = sorted((r.id, r.last_offset) for r in apply_changes_snapshot(C.change_records(entries(spark, range(20)))).collect())
     assert sorted((r.id, r.last_offset) for r in merge.snapshot().collect()) == want
+
+
+def test_payload_first_seen_days_late_is_kept(spark, scratch):
+    """Made-up payloads: one arrives behind the watermark, another is sent twice."""
+    from clickflow.operators.payloads import decode_changes
+    schema = "topic string, kafka_partition int, kafka_offset long, msg_key binary, value binary, msg_timestamp timestamp"
+    waves = [[("t", 0, 1, None, b"\x08\x01", dt.datetime(2026, 3, 5)), ("t", 0, 2, None, b"\x08\x01", dt.datetime(2026, 3, 5, 1))],
+             [("t", 1, 1, None, b"\x10\x05", dt.datetime(2026, 3, 2))]]
+    for wave in waves:
+        spark.createDataFrame(wave, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        state = SC.dedupe_change_messages_stream(spark, spark.readStream.schema(schema).parquet(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/cp",
+                                                 end_of_input=wave is waves[-1])
+    assert sorted((r.kafka_partition, r.copies) for r in state.results().collect()) == [(0, 2), (1, 1)]
