@@ -122,7 +122,7 @@ def _project(space: Space, start: np.ndarray) -> Callable[[Batches], Batches]:
 def fit_space(texts: DataFrame, items: list[Item], dimensions: int = 96, common: float = 0.01, seed: int = 11) -> Space:
     """Weights and latent directions of the items' terms over all passages of ``texts`` (column ``text``).
 
-    Terms in more than the share ``common`` of cells weigh nothing. Only sums of the size of the
+    Terms in more than the share ``common`` of cells, and in more than 100, weigh nothing. Only sums of the size of the
     benchmark's vocabulary reach the driver.
     """
     space = Space(sorted({w for i in items for w in i.words}))
@@ -130,7 +130,7 @@ def fit_space(texts: DataFrame, items: list[Item], dimensions: int = 96, common:
     n = np.zeros(len(space.number) + 1)
     n[counts["term"].to_numpy(int) + 1] = counts["n"]
     cells, n = max(n[0], 1), n[1:]
-    space.weights = np.where(n > common * cells, 0.0, np.log((1 + cells) / (1 + n)))
+    space.weights = np.where(n > np.maximum(common * cells, 100), 0.0, np.log((1 + cells) / (1 + n)))
     k = min(dimensions, len(n))
     start = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(n), k)))[0]
     names = [f"d{i}" for i in range(k)]
@@ -155,6 +155,7 @@ def _search(space: Space, items: list[Item], cosine: float, shared: float, answe
     terms, cell, first = space.cells([i.words for i in items])
     wanted = _unit(space.passages(terms, cell, first, space.directions)).astype(np.float32)
     item_of = np.repeat(np.arange(len(items)), np.diff(first))
+    distinct = [set(i.words) for i in items]
     holds = np.zeros((len(space.weights), len(items)), bool)
     holds[terms, item_of[cell]] = True
     # What a passage must at least share with an item, measured in weights, before words are compared.
@@ -186,6 +187,8 @@ def _search(space: Space, items: list[Item], cosine: float, shared: float, answe
                     item, n = items[item_of[q]], int(item_of[q])
                     from_ = max(0, (int(p) + at - int(first[doc])) * CELL - len(item.words))
                     around = texts[doc][from_ : from_ + 2 * len(item.words) + 2 * CELL]
+                    if len(distinct[n].difference(around)) > (1 - shared) * len(item.words):
+                        continue  # too many words are missing for any subsequence to be long enough
                     share = common_words(item.words, around) / len(item.words)
                     if share > best.get((doc, n), (0.0,))[0] and share >= shared:
                         if not item.answer or common_words(item.answer, around) >= answered * len(item.answer):
