@@ -70,20 +70,25 @@ def build_tokenizer(path: str) -> Tokenizer:
 def chunker(path: str) -> Callable[[str], list[str]]:
     """How texts may be cut so that the ids of the chunks, in a row, are those of the text.
 
-    Before spaces, and around line breaks, if the model has no piece that reaches across and
-    leaves white space as it is; otherwise the text stays whole.
+    Before spaces and line breaks, if the model has no piece that reaches across, spells out
+    unknown characters and leaves white space as it is; otherwise the text stays whole. Where
+    the model puts a space before each text, the first chunk has it already.
     """
     model = read_model(path)
     spec, pieces = model.normalizer_spec, [p.piece for p in model.pieces]
-    if (spec.add_dummy_prefix or spec.remove_extra_whitespaces or spec.precompiled_charsmap
+    prefix = " " if spec.add_dummy_prefix else ""
+    if (spec.remove_extra_whitespaces or spec.precompiled_charsmap or not model.trainer_spec.byte_fallback
             or any(SPACE in p.lstrip(SPACE) or "\n" in p for p in pieces)):
-        return lambda text: [text]
-    runs = re.compile(r"\n| *[^ \n]+| +")
+        return lambda text: [prefix + text] if text else []
+    runs = re.compile(r"\n[^ \n]*| *[^ \n]+| +")
 
     def cut(text: str) -> list[str]:
-        if "  " in text or " \n" in text or "\0" in text or SPACE in text:
-            return runs.findall(text) if SPACE not in text else [text]
-        return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
+        if not text or SPACE in text:
+            return [prefix + text] if text else []
+        text = prefix + text
+        if "  " in text or " \n" in text or "\0" in text or text[-1] == " ":
+            return runs.findall(text)
+        return text.replace("\n", "\0\n").replace(" ", "\0 ").removeprefix("\0").split("\0")
 
     return cut
 
@@ -94,9 +99,20 @@ class TextEncoder:
     def __init__(self, path: str, threads: int) -> None:
         os.environ["RAYON_NUM_THREADS"], os.environ["TOKENIZERS_PARALLELISM"] = str(threads), "true"
         self.tokenizer, self.reference, self.threads = build_tokenizer(path), SentencePieceProcessor(model_file=path), threads
+        self.prefixed = read_model(path).normalizer_spec.add_dummy_prefix
         self.cut, self.chunks = chunker(path), ChunkEncoder(self._new_chunks)
 
     def _new_chunks(self, chunks: list[str]) -> list[list[int]]:
+        if not self.prefixed:
+            return self._checked(chunks)
+        # The model adds the first space itself. It would add one before a line break too, whose piece is
+        # dropped, and none to an empty text, so a chunk of spaces gets a line break for company.
+        broken, blank = [c[0] == "\n" for c in chunks], [not c.strip(" ") for c in chunks]
+        ids = self._checked([c if n else c[1:] + "\n" if b else c[1:] for c, n, b in zip(chunks, broken, blank)])
+        return [i[1:] if n else i[:-1] if b else i for i, n, b in zip(ids, broken, blank)]
+
+    def _checked(self, chunks: list[str]) -> list[list[int]]:
+        """Ids of the chunks by the rebuilt tokenizer, the same as the model's."""
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
         for chunk, own, other in zip(chunks, ids, self.reference.encode(chunks, num_threads=self.threads)):
             if own != other:
