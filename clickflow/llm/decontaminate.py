@@ -182,10 +182,15 @@ def _search(space: Space, items: list[Item], cosine: float, shared: float, answe
                 term = terms[np.repeat(begin[p + at] - starts, n) + np.arange(n.sum())]
                 common = np.add.reduceat(holds[term, np.repeat(item_of[q], n)] * space.weights[term], starts)
                 enough = common >= least[item_of[q]]
-                for p, q in zip(p[enough].tolist(), q[enough].tolist()):
-                    doc = int(np.searchsorted(first, p + at, "right")) - 1
-                    item, n = items[item_of[q]], int(item_of[q])
-                    from_ = max(0, (int(p) + at - int(first[doc])) * CELL - len(item.words))
+                p, q = p[enough], q[enough]
+                # Passages of one item that meet the same place lead to the same comparison.
+                once = np.unique(p * len(items) + item_of[q], return_index=True)[1]
+                p, q = p[once], q[once]
+                docs = np.searchsorted(first, p + at, "right") - 1
+                place = (p + at - first[docs]) * CELL
+                for p, q, n, doc, place in zip(*(c.tolist() for c in (p, q, item_of[q], docs, place))):
+                    item = items[n]
+                    from_ = max(0, place - len(item.words))
                     around = texts[doc][from_ : from_ + 2 * len(item.words) + 2 * CELL]
                     if len(distinct[n].difference(around)) > (1 - shared) * len(item.words):
                         continue  # too many words are missing for any subsequence to be long enough
