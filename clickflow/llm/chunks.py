@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 
@@ -46,11 +46,13 @@ class ChunkEncoder:
             self._reset()
         chunks = np.array([len(t) for t in texts], np.int64)
         codes = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64, int(chunks.sum()))
-        for ids in self.encode_new(self.numbers.fresh) if self.numbers.fresh else []:
-            self.starts.append(len(self.ids))
-            self.sizes.append(len(ids))
-            self.ids.extend(ids)
-        self.numbers.fresh.clear()
+        if self.numbers.fresh:
+            new = self.encode_new(self.numbers.fresh)
+            sizes = list(map(len, new))
+            self.starts.extend(accumulate(sizes[:-1], initial=len(self.ids)))
+            self.sizes.extend(sizes)
+            self.ids.extend(chain.from_iterable(new))
+            self.numbers.fresh.clear()
         if not len(codes):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         sizes = np.frombuffer(self.sizes, np.int32)[codes]

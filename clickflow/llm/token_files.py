@@ -33,7 +33,8 @@ from clickflow.session import run_dir
 #: Byte lengths of the four ranks that each control byte describes.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.uint8) + 1
 LATIN_WORD = re.compile("[a-zß-öø-ÿ]+")
-AFTER_WORD = re.compile(r"(?<=[a-zß-öø-ÿ])([,.])(?=[ \n])")
+#: A comma or full stop right after a word. The sign comes first in the pattern because the search for it is fast.
+AFTER_WORD = re.compile(r"[,.](?=[ \n])(?<=[a-zß-öø-ÿ].)")
 
 
 def pack(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +67,7 @@ class TextEncoder:
         letters = "".join(c for c in map(chr, range(256)) if LATIN_WORD.fullmatch(c))
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda c: [(c, None)]
         self.spelling = str.maketrans({c: "".join(part for part, _ in split(c)) for c in letters})
+        self.plain_ascii = all(spelt == chr(c) for c, spelt in self.spelling.items() if c < 128)
         texts = ["Probing, élan. ÜBER. naïve.", "probing , élan . über . naïve ."]
         plain = [i for word in texts[1].split() for i in (self._word(word) if LATIN_WORD.fullmatch(word) else self._whole([word])[0])]
         self.folds = self._whole(texts) == [plain, plain]
@@ -75,7 +77,7 @@ class TextEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
     def _word(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word.translate(self.spelling))]
+        return [t.id for t in self.tokenizer.model.tokenize(word if word.isascii() and self.plain_ascii else word.translate(self.spelling))]
 
     def _new_words(self, words: list[str]) -> list[list[int]]:
         out = [self._word(w) if self.folds and LATIN_WORD.fullmatch(w) else None for w in words]
@@ -88,7 +90,7 @@ class TextEncoder:
         if self.folds:
             try:
                 text.encode("latin-1")
-                text = AFTER_WORD.sub(r" \1", text.lower())
+                text = AFTER_WORD.sub(r" \g<0>", text.lower())
             except UnicodeEncodeError:  # folding other alphabets could differ from the tokenizer's way
                 pass
         return text.replace("\n", " ").split(" ")
