@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickflow.functions import logline as L
 from clickflow.operators import fragments as K
 from clickflow.operators import weblog as W
+from clickflow.session import ensure_checkpoint_dir
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -76,10 +77,9 @@ def _cut(path):
 
 def excluded_page_hits(valid_hits: DataFrame, excluded: DataFrame) -> DataFrame:
     """Per listed page: valid hits it removed and near misses (case, query string or trailing slash) it kept."""
-    from clickflow.operators.joins import small_side
     listed = excluded.select("request").distinct()
-    keys = small_side(listed.select(F.col("request").alias("listed"), _cut(F.col("request")).alias("cut")))
-    exact = small_side(listed.select(F.col("request").alias("exact_hit")))
+    keys = listed.select(F.col("request").alias("listed"), _cut(F.col("request")).alias("cut"))
+    exact = listed.select(F.col("request").alias("exact_hit"))
     hits = (valid_hits.select("request")
             .join(exact, F.col("request") == F.col("exact_hit"), "left")
             .withColumn("cut", _cut(F.col("request"))))
@@ -95,35 +95,35 @@ def excluded_page_hits(valid_hits: DataFrame, excluded: DataFrame) -> DataFrame:
 def hot_user_report(visits: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Clients holding at least ``min_share`` of all clean hits, with their session count and longest session.
 
-    Works from the visit table (one row per session), so the per-client totals are an
-    aggregation with map-side combining; the grand total is a single number.
+    Works from the visit table (one row per session). The clients' totals are checkpointed, so the
+    grand total and the report read them back instead of sessionising again.
     """
+    ensure_checkpoint_dir(visits.sparkSession)
     per = (visits.groupBy("guid")
            .agg(F.sum("pageVisits").cast("bigint").alias("hits"), F.count(F.lit(1)).alias("sessions"),
-                F.max("pageVisits").cast("bigint").alias("longest_session")))
-    total = visits.agg(F.sum("pageVisits")).first()[0] or 0
-    if total == 0:
-        return per.limit(0).select("guid", "hits", F.lit(0.0).alias("share"), "sessions", "longest_session")
+                F.max("pageVisits").cast("bigint").alias("longest_session")).checkpoint())
+    total = per.agg(F.sum("hits")).first()[0] or 1  # without hits there is no client to divide for
     return (per.withColumn("share", F.col("hits") / F.lit(float(total)))
             .filter(F.col("share") >= min_share)
             .select("guid", "hits", "share", "sessions", "longest_session"))
 
 
-def session_rule_comparison(hits: DataFrame, bucket_s: int = K.BUCKET_S) -> DataFrame:
+def session_rule_comparison(hits: DataFrame, bucket_s: int = K.STITCH_BUCKET_S) -> DataFrame:
     """Per day of session start: sessions under the at-most and the below 30-minute rules, and hit
-    pairs exactly 30 minutes apart (by the later hit's day)."""
-    incl = K.stitched_hits(hits, bucket_s, inclusive=True)
-    strict = K.stitched_hits(hits, bucket_s, inclusive=False)
-    a = (incl.groupBy(L.day_key(F.col("time_local")).alias("dt"))
-         .agg(F.sum(F.col("is_new").cast("int")).cast("bigint").alias("visits_inclusive"),
-              F.sum(F.when(F.col("gap_prev_ms") == K.SESSION_GAP_MS, 1).otherwise(0)).cast("bigint")
-              .alias("boundary_gaps")))
-    b = (strict.filter("is_new").groupBy(L.day_key(F.col("time_local")).alias("dt"))
-         .agg(F.count(F.lit(1)).alias("visits_strict")))
-    out = a.join(b, "dt", "full_outer").filter((F.col("visits_inclusive") > 0) | F.col("visits_strict").isNotNull())
-    return out.select("dt", F.coalesce("visits_inclusive", F.lit(0)).alias("visits_inclusive"),
-                      F.coalesce("visits_strict", F.lit(0)).alias("visits_strict"),
-                      F.coalesce("boundary_gaps", F.lit(0)).alias("boundary_gaps"))
+    pairs exactly 30 minutes apart (by the later hit's day).
+
+    Whether a hit opens a session depends only on the gap before it, so one pass gives all three.
+    """
+    gap = F.col("gap_prev_ms")
+
+    def hits_where(condition) -> "F.Column":
+        return F.count_if(F.coalesce(condition, F.lit(False)))
+
+    return (K.stitched_hits(hits, bucket_s).groupBy(L.day_key(F.col("time_local")).alias("dt"))
+            .agg(hits_where(gap.isNull() | (gap > K.SESSION_GAP_MS)).alias("visits_inclusive"),
+                 hits_where(gap.isNull() | (gap >= K.SESSION_GAP_MS)).alias("visits_strict"),
+                 hits_where(gap == K.SESSION_GAP_MS).alias("boundary_gaps"))
+            .filter("visits_strict > 0"))
 
 
 def proxy_hits_by_utc_hour(proxy: DataFrame) -> DataFrame:

@@ -14,41 +14,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickflow.operators.fragments import (BUCKET_S, DEFAULT_STAY_MS, SESSION_GAP_MS, as_pageviews,
-                                           stitched_hits)
+from clickflow.operators.fragments import DEFAULT_STAY_MS, SESSION_GAP_MS, STITCH_BUCKET_S, as_pageviews, stitched_hits
 
 VISIT_COLUMNS = ["guid", "session", "remote_addr", "inTime", "outTime", "inPage", "outPage", "referal", "pageVisits"]
 
 
-def hit_gaps(hits: DataFrame, bucket_s: int = BUCKET_S) -> DataFrame:
+def hit_gaps(hits: DataFrame, bucket_s: int = STITCH_BUCKET_S) -> DataFrame:
     """Each hit with ``seq`` (1.. per guid in order) and the gaps in ms to the previous and next hit."""
     s = stitched_hits(hits, bucket_s)
     return s.select("guid", "seq", "time_local", "request", "gap_prev_ms", "gap_next_ms")
 
 
 def assign_sessions(hits: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive: bool = True,
-                    bucket_s: int = BUCKET_S) -> DataFrame:
+                    bucket_s: int = STITCH_BUCKET_S) -> DataFrame:
     """Each hit with its ``session`` id and ``is_new`` (first hit of its session)."""
     s = stitched_hits(hits, bucket_s, gap_ms, inclusive)
     return s.select("guid", "seq", "time_local", "request", "session", "is_new")
 
 
 def visit_steps(hits: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive: bool = True,
-                bucket_s: int = BUCKET_S) -> DataFrame:
+                bucket_s: int = STITCH_BUCKET_S) -> DataFrame:
     """Each hit with its ``visit_step``, 1..n in time order inside its session."""
     s = stitched_hits(hits, bucket_s, gap_ms, inclusive)
     return s.select("session", "visit_step", "guid", "time_local", "request")
 
 
 def page_stay(hits: DataFrame, default_ms: int = DEFAULT_STAY_MS, gap_ms: int = SESSION_GAP_MS,
-              inclusive: bool = True, bucket_s: int = BUCKET_S) -> DataFrame:
+              inclusive: bool = True, bucket_s: int = STITCH_BUCKET_S) -> DataFrame:
     """Dwell time: ms until the next hit of the same session, ``default_ms`` for the last hit."""
     s = stitched_hits(hits, bucket_s, gap_ms, inclusive, default_ms)
     return s.select("session", "visit_step", "page_staylong")
 
 
 def click_pageviews(hits: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive: bool = True,
-                    default_ms: int = DEFAULT_STAY_MS, bucket_s: int = BUCKET_S) -> DataFrame:
+                    default_ms: int = DEFAULT_STAY_MS, bucket_s: int = STITCH_BUCKET_S) -> DataFrame:
     """The page-view table: one row per clean hit with session, step and dwell time."""
     return as_pageviews(stitched_hits(hits, bucket_s, gap_ms, inclusive, default_ms))
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions import logline as L
-from clickflow.operators.joins import small_side
 
 HIT_COLUMNS = ["valid", "remote_addr", "remote_user", "time_local", "request", "status", "body_bytes_sent",
                "http_referer", "http_user_agent", "guid"]
@@ -83,23 +82,25 @@ def drop_invalid(flagged: DataFrame) -> DataFrame:
 
 def excluded_frame(spark, pages: list[str] | None = None) -> DataFrame:
     """A one-column ``request`` table from a literal list of pages."""
-    return spark.createDataFrame([(p,) for p in (pages or DEFAULT_EXCLUDED_PAGES)], "request string")
+    # Unlike rows sent from Python, literals have a known size, by which the planner chooses the join.
+    listed = F.array(*[F.lit(p) for p in pages or DEFAULT_EXCLUDED_PAGES])
+    return spark.range(1).select(F.explode(listed).alias("request"))
 
 
 def exclude_pages(hits: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drop hits whose request equals a listed request exactly (case, query and slash count).
 
-    An anti join; the list side is broadcast only after its row count was checked.
+    An anti join; the planner broadcasts the list if its size allows.
     """
     pages = excluded.select("request").filter(F.col("request").isNotNull())
-    return hits.join(small_side(pages), on="request", how="left_anti").select(*hits.columns)
+    return hits.join(pages, on="request", how="left_anti").select(*hits.columns)
 
 
 def clean_lines(lines: DataFrame, excluded: DataFrame, compat_user_agent: bool = True) -> DataFrame:
     """Raw lines that pass every rule and are not excluded, keeping all line and parsed columns."""
     flagged = flag_validity(parse_access_log(lines, compat_user_agent)).filter(F.col("reject_reason").isNull())
     pages = excluded.select("request").filter(F.col("request").isNotNull())
-    return flagged.join(small_side(pages), on="request", how="left_anti").select(*flagged.columns)
+    return flagged.join(pages, on="request", how="left_anti").select(*flagged.columns)
 
 
 def weblog_origin(lines: DataFrame, excluded: DataFrame, compat_user_agent: bool = True) -> DataFrame:

@@ -152,25 +152,21 @@ def write_daily_partition_job(spark: SparkSession, data_dir: str, day: str | Non
 def clickstream_daily_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain job: raw lines -> hits -> page views -> visits, each written by day.
 
-    The raw text is parsed once: page views and visits are computed from the written hit
-    table. Rerunning replaces only the days present.
+    Each table is computed from the one written before it, so the raw text is parsed once. Rerunning replaces only the days present.
     """
     out = run_dir(spark, "clickstream_daily_etl")
     hits = load_hits(spark, data_dir)
     write_daily_partition(with_dt(hits), f"{out}/weblog_origin")
     stored_hits = read_daily_table(spark, f"{out}/weblog_origin", hits.schema).drop("dt")
-    # Page views and visits both come from one sessionisation of the stored hits; it is kept
-    # for the second write and can always be recomputed from the stored hit table.
-    stitched = K.stitched_hits(stored_hits, inclusive=True).persist()
-    pageviews = K.as_pageviews(stitched)
+    pageviews = S.click_pageviews(stored_hits)
     write_daily_partition(with_dt(pageviews), f"{out}/click_pageviews")
-    visits = S.visits_from_stitched(stitched)
+    stored_views = read_daily_table(spark, f"{out}/click_pageviews", pageviews.schema).drop("dt")
+    visits = S.click_stream_visit(stored_views)
     write_daily_partition(with_dt(visits, "inTime"), f"{out}/click_stream_visit")
-    stitched.unpersist()
     return read_daily_table(spark, f"{out}/click_stream_visit", visits.schema).select(*S.VISIT_COLUMNS, "dt")
 
 
-def clickstream_skew_safe_etl_job(spark: SparkSession, data_dir: str, bucket_s: int = K.BUCKET_S,
+def clickstream_skew_safe_etl_job(spark: SparkSession, data_dir: str, bucket_s: int = K.STITCH_BUCKET_S,
                                   partitions: int = 100) -> DataFrame:
     """The skew-resistant job: strict-rule page views from bucket fragments, exported as text
     in ``partitions`` range-sorted files; returns the page views read back from the text."""

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 from clickflow.functions import logline as L
 from clickflow.operators import fragments as K
 from clickflow.operators import weblog as W
-from clickflow.operators.joins import small_side
 from clickflow.sources.access_log import ACCESS_LINE_SCHEMA
 from clickflow.streaming.state import EpochState
 
@@ -53,7 +52,7 @@ def clean_hit_stream(lines: DataFrame, excluded: DataFrame) -> tuple[DataFrame,
         "source_file", "line_no", "received_at", "value", "reject_reason")
     valid = flagged.filter(F.col("reject_reason").isNull())
     # The excluded-page list is a static table; it is broadcast only after its size is checked.
-    pages = small_side(excluded.select("request").filter(F.col("request").isNotNull()))
+    pages = excluded.select("request").filter(F.col("request").isNotNull())
     clean = valid.join(pages, "request", "left_anti").select(*W.HIT_COLUMNS, "received_at")
     return clean.withColumn("dt", L.day_key(F.col("time_local"))), rejected
 
@@ -149,7 +148,7 @@ def _session_out(sessions: DataFrame) -> DataFrame:
 
 
 def visit_sessions_stream(spark: SparkSession, hits: DataFrame, output: str, checkpoint: str,
-                          delay_ms: int = 4 * DAY_MS, gap_ms: int = K.SESSION_GAP_MS, bucket_s: int = K.BUCKET_S,
+                          delay_ms: int = 4 * DAY_MS, gap_ms: int = K.SESSION_GAP_MS, bucket_s: int = K.STITCH_BUCKET_S,
                           end_of_input: bool = True) -> EpochState:
     """Visits maintained over a clean-hit stream with event-time sessions (a 30-minute gap joins).
 

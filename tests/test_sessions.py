@@ -134,3 +134,16 @@ def test_visit_windows_use_guid_and_bucket(spark):
     plan = S.click_pageviews(hits(spark, EDGE))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert "hashpartitioning(guid" in plan
+
+
+def test_page_views_shuffle_hits_once(spark, tmp_path):
+    hits(spark, EDGE).write.parquet(str(tmp_path / "hits"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        views = S.click_pageviews(spark.read.parquet(str(tmp_path / "hits")))
+        views.collect()
+        plan = views._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1

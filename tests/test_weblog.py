@@ -91,21 +91,13 @@ def test_no_python_in_cleaning_plan(spark):
     assert "Python" not in plan and "BroadcastHashJoin" in plan
 
 
-def test_exclusion_list_broadcast_only_within_row_bound(spark):
-    from clickflow.operators.joins import small_side
-
-    hits = W.drop_invalid(W.flag_validity(W.parse_access_log(
-        lines(spark, [GOOD.replace("/a ", f"{r} ") for r in ["/a", "/b", "/c", "/d"]]))))
-    listed = W.excluded_frame(spark, ["/b", "/c", "/x"])
+def test_exclusion_gives_equal_results_with_and_without_broadcast(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    raw = lines(spark, [GOOD.replace("/a ", f"{r} ") for r in ["/a", "/b", "/c", "/d"]])
     try:
-        results = {}
-        for bound in (3, 2):
-            joined = hits.join(small_side(listed, max_rows=bound), "request", "left_anti")
-            plan = joined._jdf.queryExecution().executedPlan().toString()
-            assert ("BroadcastHashJoin" in plan) == (bound == 3)
-            results[bound] = sorted(r.request for r in joined.collect())
+        for threshold in (before, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            clean = W.weblog_origin(raw, W.excluded_frame(spark, ["/b", "/c", "/x"]))
+            assert sorted(r.request for r in clean.collect()) == ["/a", "/d"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert results[3] == results[2] == ["/a", "/d"]
