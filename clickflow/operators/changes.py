@@ -96,7 +96,7 @@ def _last_data_entry(entries: DataFrame) -> DataFrame:
 
 
 def last_change_per_batch(entries: DataFrame) -> DataFrame:
-    """What the original relay emits: one record per batch from its last data entry only.
+    """The lossy view of a relay that keeps one record per batch from its last data entry only.
 
     That entry's rows overwrite one another by column name in row order; event types without
     row images give an empty map. Batches of only markers give no row.

@@ -59,3 +59,11 @@ def decode_changes(payloads: DataFrame, layout: str = "shop", value_col: str = "
     return decoded.select(*keep, F.col("_d.corrupt").alias("corrupt"),
                           *[F.col(f"_d.{n}").alias(n) for n in RECORD_NAMES[:-1]],
                           F.map_from_entries(F.col("_d.columns")).alias("columns"))
+
+
+def dead_letter_payloads(messages: DataFrame) -> DataFrame:
+    """Messages whose payload is malformed in both layouts, with its size and first 16 bytes as hex."""
+    tried = messages.withColumn("shop", _decoder("shop")("value")).withColumn("alt", _decoder("alt")("value"))
+    return tried.filter("shop.corrupt AND alt.corrupt").select(
+        "topic", "kafka_partition", "kafka_offset", "msg_timestamp", F.octet_length("value").alias("size_bytes"),
+        F.lower(F.hex(F.substring("value", 1, 16))).alias("first_bytes"))

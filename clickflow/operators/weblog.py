@@ -17,7 +17,7 @@ HIT_COLUMNS = ["valid", "remote_addr", "remote_user", "time_local", "request", "
 PARSED_FIELDS = ["guid", "remote_addr", "remote_user", "time_local", "request", "status", "body_bytes_sent",
                  "http_referer", "http_user_agent"]
 
-# The excluded pages listed in the original job, as exact request paths.
+# Pages excluded by default, as exact request paths.
 DEFAULT_EXCLUDED_PAGES = ["/about", "/black-ip-list/", "/cassandra-clustor/", "/finance-rhive-repurchase/",
                           "/hadoop-family-roadmap/", "/hadoop-hive-intro/", "/hadoop-zookeeper-intro/",
                           "/hadoop-mahout-roadmap/"]
@@ -28,7 +28,7 @@ def parse_access_log(lines: DataFrame, compat_user_agent: bool = True, value_col
 
     Adds ``token_count`` and the nine text fields; with fewer than 12 tokens every field
     is null. With ``compat_user_agent`` the user agent is tokens 11 to the end glued
-    without separator (so it starts with the referer), as the original parser does;
+    without separator (so it starts with the referer);
     otherwise it is tokens 12 onward joined by spaces. Input columns are kept.
     """
     # Split once. The split is produced by a one-row generator, so filters on the parsed

@@ -12,7 +12,7 @@ from clickflow.operators import change_state as ST
 from clickflow.operators import changes as C
 from clickflow.operators.change_docs import conform_change_records
 from clickflow.operators.landing import LANDED_COLUMNS, land_change_records
-from clickflow.operators.payloads import decode_changes, encode_changes
+from clickflow.operators.payloads import dead_letter_payloads, decode_changes, encode_changes
 from clickflow.session import run_dir, use_utc
 from clickflow.sources.change_log import read_change_entries, read_change_messages
 from clickflow.sources.topic import publish_changes, read_published
@@ -84,6 +84,11 @@ def decode_changes_job(spark: SparkSession, data_dir: str, layout: str = "shop")
         "tableName", "eventType", "columns")
 
 
+def dead_letter_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return dead_letter_payloads(tables.spread(read_change_messages(spark, tables.table_path(data_dir, "change_messages"))))
+
+
 def publish_changes_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Encoded change records published to a folder sink; returns what the sink holds."""
     out = run_dir(spark, "publish_changes")
@@ -114,7 +119,7 @@ def cdc_protobuf_roundtrip_job(spark: SparkSession, data_dir: str, layout: str =
 
 
 def cdc_reference_relay_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The relay as originally shipped: one lossy record per batch, encoded and published.
+    """The lossy relay: one record per batch, encoded and published.
 
     The batches are acknowledged (written to an ``acks`` folder) only after the publish
     has completed.

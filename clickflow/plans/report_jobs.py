@@ -14,6 +14,7 @@ from clickflow.operators import quality as Q
 from clickflow.operators import sessions as S
 from clickflow.operators import timekeys as D
 from clickflow.operators import traffic as T
+from clickflow.operators import visitors as V
 from clickflow.operators import weblog as W
 from clickflow.plans.web_jobs import load_excluded, load_hits, load_lines, with_dt
 from clickflow.session import run_dir, use_utc
@@ -181,3 +182,15 @@ def restate_late_days_job(spark: SparkSession, data_dir: str, cutoff: dt.datetim
 
 def checkout_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.checkout_funnel(S.click_pageviews(load_hits(spark, data_dir)))
+
+
+def search_terms_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.search_terms_report(_stitched(spark, data_dir))
+
+
+def session_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.session_length_quantiles(_views_and_visits(spark, data_dir)[1])
+
+
+def retention_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.retention_cohorts(load_hits(spark, data_dir))
