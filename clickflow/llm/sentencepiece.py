@@ -100,7 +100,7 @@ class TextEncoder:
         os.environ["RAYON_NUM_THREADS"], os.environ["TOKENIZERS_PARALLELISM"] = str(threads), "true"
         self.tokenizer, self.reference, self.threads = build_tokenizer(path), SentencePieceProcessor(model_file=path), threads
         self.prefixed = read_model(path).normalizer_spec.add_dummy_prefix
-        self.cut, self.chunks = chunker(path), ChunkEncoder(self._new_chunks)
+        self.cut, self.chunks = chunker(path), ChunkEncoder(self._new_chunks, limit=250_000)
 
     def _new_chunks(self, chunks: list[str]) -> list[list[int]]:
         if not self.prefixed:
@@ -113,11 +113,15 @@ class TextEncoder:
 
     def _checked(self, chunks: list[str]) -> list[list[int]]:
         """Ids of the chunks by the rebuilt tokenizer, the same as the model's."""
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        for chunk, own, other in zip(chunks, ids, self.reference.encode(chunks, num_threads=self.threads)):
-            if own != other:
-                raise ValueError(f"the rebuilt tokenizer and the model disagree on {chunk[:200]!r}")
-        return ids
+        out: list[list[int]] = []
+        for at in range(0, len(chunks), 10_000):  # the library's results take far more room than the ids
+            some = chunks[at : at + 10_000]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            for chunk, own, other in zip(some, ids, self.reference.encode(some, num_threads=self.threads)):
+                if own != other:
+                    raise ValueError(f"the rebuilt tokenizer and the model disagree on {chunk[:200]!r}")
+            out += ids
+        return out
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return self.chunks.encode([self.cut(t) for t in texts])
