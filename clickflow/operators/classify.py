@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import logline as L
@@ -41,6 +41,47 @@ def client_features(stitched: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce("median_log_gap", F.lit(10.0)).alias("median_log_gap"))
 
 
+def traffic_features(parsed: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
+    """Per client, over all its well-formed lines, errors included: volume, variety, shares and mean gap.
+
+    ``parsed`` has the user agent without the referer. Gaps above ``gap_ms`` separate visits and are left out.
+    Lines are first counted per client and second, and gaps are taken hour by hour, then between
+    hours, so no task has to order all lines of a busy client.
+    """
+    code, ts = L.status_code(F.col("status")), L.hit_epoch_ms(F.col("time_local"))
+    lines = (parsed.select("guid", "request", "http_user_agent", ts.alias("ts"), (code >= 400).cast("int").alias("error"),
+                           F.regexp_replace("http_referer", '"', "").isin("-", "").cast("int").alias("no_referer"))
+             .filter("ts IS NOT NULL AND error IS NOT NULL"))
+    seconds = (lines.groupBy("guid", "ts").agg(F.count(F.lit(1)).alias("hits"), F.sum("error").alias("errors"),
+                                               F.sum("no_referer").alias("no_referer"))
+               .withColumn("hour", F.floor(F.col("ts") / 3_600_000)))
+    gap = F.col("ts") - F.lag("ts").over(Window.partitionBy("guid", "hour").orderBy("ts"))
+    hours = (seconds.withColumn("gap", F.when(gap <= gap_ms, gap)).groupBy("guid", "hour")
+             .agg(*[F.sum(c).alias(c) for c in ("hits", "errors", "no_referer")], F.min("ts").alias("first"), F.max("ts").alias("last"),
+                  F.coalesce(F.sum("gap"), F.lit(0)).alias("waited"),
+                  # Lines in the same second are no time apart.
+                  (F.count("gap") + F.sum(F.col("hits") - 1)).alias("gaps")))
+    between = F.col("first") - F.lag("last").over(Window.partitionBy("guid").orderBy("hour"))
+    volume = (hours.withColumn("between", F.when(between <= gap_ms, between)).groupBy("guid")
+              .agg(*[F.sum(c).alias(c) for c in ("hits", "errors", "no_referer")],
+                   (F.sum("waited") + F.coalesce(F.sum("between"), F.lit(0))).alias("waited"),
+                   (F.sum("gaps") + F.count("between")).alias("gaps")))
+    kinds = F.explode(F.create_map(F.lit("page"), F.col("request"), F.lit("agent"), F.col("http_user_agent"))).alias("kind", "value")
+    variety = (lines.select("guid", kinds).groupBy("guid", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("guid").agg(F.count_if(F.col("kind") == "page").alias("pages"),
+                                    F.max(F.when(F.col("kind") == "agent", F.col("n"))).alias("top_agent")))
+    return volume.join(variety, "guid").select(
+        "guid", "hits", "pages", (F.col("top_agent") / F.col("hits")).alias("top_agent_share"),
+        (F.col("no_referer") / F.col("hits")).alias("no_referer_share"), (F.col("errors") / F.col("hits")).alias("error_share"),
+        F.try_divide("waited", "gaps").cast("double").alias("mean_gap_ms"))
+
+
+def best_labels(reviewed: DataFrame, confirmed: DataFrame) -> DataFrame:
+    """One label per client; a confirmed one replaces a reviewed one."""
+    return confirmed.select("guid", "is_bot").unionByName(
+        reviewed.select("guid", "is_bot").join(confirmed.select("guid"), "guid", "left_anti"))
+
+
 def is_holdout(guid) -> F.Column:
     """Labelled clients kept out of training: MD5 hex of the guid ends in 0-3."""
     return F.substring(F.md5(guid), -1, 1).isin("0", "1", "2", "3")

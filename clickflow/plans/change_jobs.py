@@ -12,6 +12,7 @@ from clickflow.operators import change_state as ST
 from clickflow.operators import changes as C
 from clickflow.operators.change_docs import conform_change_records
 from clickflow.operators.landing import LANDED_COLUMNS, land_change_records
+from clickflow.operators.orders import category_sales_daily
 from clickflow.operators.payloads import dead_letter_payloads, decode_changes, encode_changes
 from clickflow.session import run_dir, use_utc
 from clickflow.sources.change_log import read_change_entries, read_change_messages
@@ -142,6 +143,14 @@ def apply_changes_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.filter(~F.col("deleted")).select(*ST.SNAPSHOT_COLUMNS)
 
 
+def category_sales_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per day and category: the goods dump brought up to date from the change log, and all order items."""
+    records = load_records(spark, data_dir).filter("schemaName = 'shop'")
+    goods = ST.dumped_state(tables.load(spark, data_dir, "goods_dump"), "shop", "goods")
+    return category_sales_daily(ST.apply_changes_snapshot(records.filter("tableName = 'order_items'")),
+                                ST.apply_changes_snapshot(records.filter("tableName = 'goods'"), goods))
+
+
 def row_version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.row_version_history(load_records(spark, data_dir))
 

@@ -42,5 +42,6 @@ def bot_client_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_lines(spark, data_dir)
     hits = W.weblog_origin(lines, tables.load(spark, data_dir, "excluded_paths"))
     features = M.client_features(K.stitched_hits(hits, inclusive=True), W.parse_access_log(lines))
-    scores, _ = M.bot_client_classifier(features, tables.load(spark, data_dir, "visitor_flags"))
+    labels = M.best_labels(tables.load(spark, data_dir, "visitor_flags"), tables.load(spark, data_dir, "confirmed_flags"))
+    scores, _ = M.bot_client_classifier(features, labels)
     return scores

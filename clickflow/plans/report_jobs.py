@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from clickflow import tables
 from clickflow.functions import logline as L
+from clickflow.operators import classify as M
 from clickflow.operators import fragments as K
+from clickflow.operators import orders as O
 from clickflow.operators import quality as Q
 from clickflow.operators import sessions as S
 from clickflow.operators import timekeys as D
@@ -194,3 +196,12 @@ def session_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def retention_cohorts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.retention_cohorts(load_hits(spark, data_dir))
+
+
+def order_attribution_job(spark: SparkSession, data_dir: str, own_host: str = "shop.example.com") -> DataFrame:
+    # Page views are the clean hits one to one, and the source of an order needs no sessions.
+    return O.order_attribution(load_hits(spark, data_dir).withColumnRenamed("http_referer", "htp_referer"), own_host)
+
+
+def bot_client_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.traffic_features(W.parse_access_log(load_lines(spark, data_dir), compat_user_agent=False))
