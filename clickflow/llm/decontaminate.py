@@ -64,14 +64,14 @@ class Space:
         self.directions = np.zeros((len(terms), 0))
 
     def cells(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Term numbers and their cells, for terms with a weight, and the first cell of each text (one more at the end)."""
+        """Term numbers and their cells, for known terms, and the first cell of each text (one more at the end)."""
         sizes = np.array([len(t) for t in texts], np.int64)
         number = self.number.get
         terms = np.concatenate([np.fromiter(map(number, t, repeat(-1)), np.int32, len(t)) for t in texts]) if len(texts) else np.zeros(0, np.int32)
         first = np.concatenate([[0], np.cumsum(np.maximum(1, -(-sizes // CELL)))])
         within = np.arange(len(terms)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         cell = np.repeat(first[:-1], sizes) + within // CELL
-        known = (terms >= 0) & (self.weights[terms] > 0)
+        known = terms >= 0
         return terms[known], cell[known], first
 
     def passages(self, terms: np.ndarray, cell: np.ndarray, first: np.ndarray, onto: np.ndarray) -> np.ndarray:
@@ -119,18 +119,18 @@ def _project(space: Space, start: np.ndarray) -> Callable[[Batches], Batches]:
     return run
 
 
-def fit_space(texts: DataFrame, items: list[Item], dimensions: int = 96, common: float = 0.01, seed: int = 11) -> Space:
+def fit_space(texts: DataFrame, items: list[Item], dimensions: int = 96, seed: int = 11) -> Space:
     """Weights and latent directions of the items' terms over all passages of ``texts`` (column ``text``).
 
-    Terms in more than the share ``common`` of cells, and in more than 100, weigh nothing. Only sums of the size of the
-    benchmark's vocabulary reach the driver.
+    Equal texts count once for the weights. Common terms weigh little but never nothing, so every item with words has a
+    vector. Only sums of the size of the benchmark's vocabulary reach the driver.
     """
     space = Space(sorted({w for i in items for w in i.words}))
-    counts = texts.mapInArrow(_count_cells(space), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    counts = texts.distinct().mapInArrow(_count_cells(space), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     n = np.zeros(len(space.number) + 1)
     n[counts["term"].to_numpy(int) + 1] = counts["n"]
     cells, n = max(n[0], 1), n[1:]
-    space.weights = np.where(n > np.maximum(common * cells, 100), 0.0, np.log((1 + cells) / (1 + n)))
+    space.weights = np.log(1 + cells / (1 + n))
     k = min(dimensions, len(n))
     start = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(n), k)))[0]
     names = [f"d{i}" for i in range(k)]
@@ -151,53 +151,64 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def terms_ahead(terms: np.ndarray, cell: np.ndarray, cells: int, width: int, holds: np.ndarray) -> np.ndarray:
+    """How many different terms of each item (column of ``holds``) stand in the ``width`` cells from each cell on."""
+    term, place = np.divmod(np.unique(terms.astype(np.int64) * cells + cell), cells)
+    before = np.where(np.diff(term, prepend=-1) == 0, np.roll(place, 1), -1)
+    # A term counts where its next place is less than ``width`` cells ahead.
+    change = np.zeros((cells + 1, holds.shape[1]), np.int16)
+    for at, sign in ((np.maximum(before, place - width) + 1, 1), (place + 1, -1)):
+        at = np.maximum(at, 0)
+        order = np.argsort(at, kind="stable")
+        starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+        if len(starts):
+            change[at[order][starts]] += sign * np.add.reduceat(holds[term[order]], starts, axis=0)
+    return np.cumsum(change[:-1], axis=0, dtype=np.int16)
+
+
 def _search(space: Space, items: list[Item], cosine: float, shared: float, answered: float) -> Callable[[Batches], Batches]:
-    terms, cell, first = space.cells([i.words for i in items])
-    wanted = _unit(space.passages(terms, cell, first, space.directions)).astype(np.float32)
-    item_of = np.repeat(np.arange(len(items)), np.diff(first))
+    items = sorted(items, key=lambda i: len(i.words))
     distinct = [set(i.words) for i in items]
-    holds = np.zeros((len(space.weights), len(items)), bool)
-    holds[terms, item_of[cell]] = True
-    # What a passage must at least share with an item, measured in weights, before words are compared.
-    least = 0.5 * shared * np.minimum.reduceat(space.passages(terms, cell, first, np.ones((len(space.weights), 1)))[:, 0], first[:-1])
+    reach = [-(-len(i.words) // CELL) for i in items]
+    cuts = [0, *(i for i in range(1, len(items)) if reach[i] != reach[i - 1] or i % 256 == 0), len(items)]
+    groups = []
+    for low, high in zip(cuts, cuts[1:]):
+        terms, cell, first = space.cells([i.words for i in items[low:high]])
+        item_of = np.repeat(np.arange(high - low), np.diff(first))
+        holds = np.zeros((len(space.weights), high - low), np.int16)
+        holds[terms, item_of[cell]] = 1
+        # With fewer of an item's words around a place, no subsequence is long enough.
+        least = np.array([len(distinct[i]) - (1 - shared) * len(items[i].words) for i in range(low, high)])
+        groups.append((low, reach[low], _unit(space.passages(terms, cell, first, space.directions)).astype(np.float32), item_of, holds, least - 1e-9))
 
     def run(batches: Batches) -> Batches:
         for block in text_blocks(batches, "text", 1_000_000):
             ids, texts = block.column("doc_id").to_pylist(), [words_of(t) for t in texts_of(block, "text")]
             terms, cell, first = space.cells(texts)
             rows = _unit(space.passages(terms, cell, first, space.directions)).astype(np.float32)
+            doc_of = np.repeat(np.arange(len(texts)), np.diff(first))
             best: dict[tuple[int, int], tuple[float, float, int]] = {}
-            begin, end = np.searchsorted(cell, np.arange(len(rows))), np.searchsorted(cell, np.arange(len(rows)) + 1, "right")
-            last = np.zeros(len(rows), bool)
-            last[first[1:] - 1] = True
-            end = np.where(last, np.searchsorted(cell, np.arange(len(rows)), "right"), end)
-            for at in range(0, len(rows), 20_000):
-                near = rows[at : at + 20_000] @ wanted.T
-                p, q = np.nonzero(near >= cosine)
-                n = end[p + at] - begin[p + at]
-                p, q, n = p[n > 0], q[n > 0], n[n > 0]
-                if not len(p):
-                    continue
-                starts = np.cumsum(n) - n
-                term = terms[np.repeat(begin[p + at] - starts, n) + np.arange(n.sum())]
-                common = np.add.reduceat(holds[term, np.repeat(item_of[q], n)] * space.weights[term], starts)
-                enough = common >= least[item_of[q]]
-                p, q = p[enough], q[enough]
-                # Passages of one item that meet the same place lead to the same comparison.
-                once = np.unique(p * len(items) + item_of[q], return_index=True)[1]
-                p, q = p[once], q[once]
-                docs = np.searchsorted(first, p + at, "right") - 1
-                place = (p + at - first[docs]) * CELL
-                for p, q, n, doc, place in zip(*(c.tolist() for c in (p, q, item_of[q], docs, place))):
-                    item = items[n]
-                    from_ = max(0, place - len(item.words))
-                    around = texts[doc][from_ : from_ + 2 * len(item.words) + 2 * CELL]
-                    if len(distinct[n].difference(around)) > (1 - shared) * len(item.words):
-                        continue  # too many words are missing for any subsequence to be long enough
-                    share = common_words(item.words, around) / len(item.words)
-                    if share > best.get((doc, n), (0.0,))[0] and share >= shared:
-                        if not item.answer or common_words(item.answer, around) >= answered * len(item.answer):
-                            best[doc, n] = (share, float(near[p, q]), from_)
+            for low, cells, wanted, item_of, holds, least in groups:
+                enough = terms_ahead(terms, cell, len(rows), 2 * cells + 2, holds) >= least
+                from_cell = np.maximum(first[doc_of], np.arange(len(rows)) - cells)
+                for at in range(0, len(rows), 20_000):
+                    near = rows[at : at + 20_000] @ wanted.T
+                    p, q = np.nonzero((near >= cosine) & enough[from_cell[at : at + 20_000]][:, item_of])
+                    # Passages of one item that meet the same place lead to the same comparison.
+                    once = np.unique(p * len(items) + item_of[q], return_index=True)[1]
+                    p, q = p[once], q[once]
+                    docs = doc_of[p + at]
+                    place = (p + at - first[docs]) * CELL
+                    for p, q, n, doc, place in zip(*(c.tolist() for c in (p, q, item_of[q] + low, docs, place))):
+                        item = items[n]
+                        from_ = max(0, place - len(item.words))
+                        around = texts[doc][from_ : from_ + 2 * len(item.words) + 2 * CELL]
+                        if len(distinct[n].difference(around)) > (1 - shared) * len(item.words):
+                            continue  # too many words are missing for any subsequence to be long enough
+                        share = common_words(item.words, around) / len(item.words)
+                        if share > best.get((doc, n), (0.0,))[0] and share >= shared:
+                            if not item.answer or common_words(item.answer, around) >= answered * len(item.answer):
+                                best[doc, n] = (share, float(near[p, q]), from_)
             found = [(ids[d], items[i].item_id, *v) for (d, i), v in best.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(list(zip(*found)) or [[]] * 5, (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int32()))],
