@@ -54,15 +54,17 @@ def find_secrets(text: str, threshold: float = 0.8, window: int = 400) -> list[t
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)] if "AKIA" in text else []
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    novel = set()
+    measured, novel = set(), set()
     for context in SENSITIVE.finditer(text):
-        m = CANDIDATE.search(text, context.end(), context.end() + 200)
-        if not m or m.span() in novel or any(a < m.end() and m.start() < b for a, b, _ in spans):
-            continue
-        # The search range may have cut a long run.
-        end = CANDIDATE.match(text, m.start()).end()
-        word = text[m.start() : end]
-        if re.search("[0-9]", word) and re.search("[A-Za-z]", word) and not any(a < end and m.start() < b for a, b, _ in spans):
+        for m in CANDIDATE.finditer(text, context.end(), context.end() + 200):
+            if m.start() in measured:
+                continue
+            measured.add(m.start())
+            # The search range may have cut a long run.
+            end = CANDIDATE.match(text, m.start()).end()
+            word = text[m.start() : end]
+            if not re.search("[0-9]", word) or not re.search("[A-Za-z]", word) or any(a < end and m.start() < b for a, b, _ in spans):
+                continue
             around = text[max(0, m.start() - window) : m.start()] + " " + text[end : end + window]
             if novelty(word, around) >= threshold:
                 novel.add((m.start(), end))
