@@ -54,7 +54,7 @@ def find_secrets(text: str, threshold: float = 0.8, window: int = 400) -> list[t
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)] if "AKIA" in text else []
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    measured, novel = set(), set()
+    measured, secret = set(), set()
     for context in SENSITIVE.finditer(text):
         for m in CANDIDATE.finditer(text, context.end(), context.end() + 200):
             if m.start() in measured:
@@ -63,12 +63,36 @@ def find_secrets(text: str, threshold: float = 0.8, window: int = 400) -> list[t
             # The search range may have cut a long run.
             end = CANDIDATE.match(text, m.start()).end()
             word = text[m.start() : end]
-            if not re.search("[0-9]", word) or not re.search("[A-Za-z]", word) or any(a < end and m.start() < b for a, b, _ in spans):
+            if word in secret or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word) or any(a < end and m.start() < b for a, b, _ in spans):
                 continue
-            around = text[max(0, m.start() - window) : m.start()] + " " + text[end : end + window]
-            if novelty(word, around) >= threshold:
-                novel.add((m.start(), end))
-    return sorted(spans + [(a, b, "novel") for a, b in novel], key=lambda s: (s[0], KINDS.index(s[2])))
+            if novelty(word, _around(text, m.start(), end, window)) >= threshold:
+                secret.add(word)
+    return sorted(spans + _everywhere(text, secret, spans), key=lambda s: (s[0], KINDS.index(s[2])))
+
+
+def _around(text: str, start: int, end: int, window: int) -> str:
+    """The surroundings of a candidate, with spaces where it stands again: a repeated key is no less secret."""
+    word, reach = text[start:end], window + end - start
+    before, after = (part.replace(word, " " * len(word)) for part in (text[max(0, start - reach) : start], text[end : end + reach]))
+    return before[-window:] + " " + after[:window]
+
+
+def _everywhere(text: str, secret: set[str], spans: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """All places of the secret strings that other spans don't cover."""
+    if not secret:
+        return []
+    open_, found = bytearray(b"1") * len(text), []
+    for start, end, _ in spans:
+        open_[start:end] = bytes(end - start)
+    for word in sorted(secret, key=lambda w: (-len(w), w)):
+        start = text.find(word)
+        while start >= 0:
+            end = start + len(word)
+            if any(open_[start:end]):
+                found.append((start, end, "novel"))
+                open_[start:end] = bytes(len(word))
+            start = text.find(word, end)
+    return found
 
 
 SPANS = "array<struct<start: int, end: int, kind: string>>"
