@@ -2,9 +2,9 @@
 
 Vectors are scaled to length one and put into coarse inverted lists by their nearest
 centroid. What remains after the centroid is taken off (the residual) is stored as one
-short code per subspace. A query visits its nearest lists and reads approximate distances
+short code per subspace. A query visits all lists that can hold a neighbour and reads approximate distances
 from a table of query-to-codeword distances. The stored coding error of a vector bounds how
-far such a distance can be off, so no visited neighbour is lost; exact cosines in double
+far such a distance can be off, so no neighbour is lost; exact cosines in double
 precision decide.
 """
 
@@ -57,8 +57,18 @@ class Index:
     def _order(centroids: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return ((centroids**2).sum(1) - 2 * rows @ centroids.T).argsort(1, kind="stable")
 
-    def nearest_lists(self, rows: np.ndarray, probes: int) -> np.ndarray:
-        return self._order(self.centroids, rows)[:, :probes]
+    def lists_within(self, rows: np.ndarray, reach: float) -> list[np.ndarray]:
+        """For each row its own list, then all others that can hold a row at most ``reach`` away.
+
+        Such a row lies on the other side of the plane between both centroids, so the plane is no farther away.
+        """
+        norms = (self.centroids**2).sum(1)
+        far = norms - 2 * rows @ self.centroids.T
+        own = far.argmin(1)
+        between = np.sqrt(np.maximum(norms + norms[own, None] - 2 * self.centroids[own] @ self.centroids.T, 0))
+        within = far - far[np.arange(len(rows)), own][:, None] <= 2 * reach * between + 1e-6
+        within[np.arange(len(rows)), own] = False
+        return [np.concatenate([[o], np.flatnonzero(w)]) for o, w in zip(own, within)]
 
     def tables(self, rows: np.ndarray, coarse: int) -> np.ndarray:
         """Squared distances of each row's residual parts to all codewords: row, subspace, code."""
@@ -90,14 +100,15 @@ def _unit(column: pa.Array, dim: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _visits(index: Index, dim: int, probes: int) -> Callable[[Batches], Batches]:
+def _visits(index: Index, dim: int, cosine: float) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             rows = _unit(batch.column("vector"), dim)
-            lists = index.nearest_lists(rows, probes).astype(np.int32)
+            reach = np.sqrt(2 - 2 * cosine)
+            lists = [w.tolist() for at in range(0, len(rows), 1024) for w in index.lists_within(rows[at : at + 1024], reach)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("node"), batch.column("label"), batch.column("copies"),
-                 pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(lists.tolist(), pa.list_(pa.int32()))],
+                 pa.array([r.tobytes() for r in rows], pa.binary()), pa.array(lists, pa.list_(pa.int32()))],
                 ["node", "label", "copies", "unit", "lists"])
 
     return run
@@ -129,7 +140,7 @@ def _search(index: Index, dim: int, cosine: float) -> Callable[[Batches], Batche
     return run
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.93, probes: int = 8, lists: int | None = None, train_rows: int = 20_000,
+def near_duplicates(vectors: DataFrame, cosine: float = 0.93, lists: int | None = None, train_rows: int = 20_000,
                     cell_rows: int = 2048, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """One row per vector: vec_id, n_links, component_id (smallest id within reach) and kept (it is that id).
 
@@ -140,7 +151,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, probes: int = 8, l
 
     The index is fitted on at most about ``train_rows`` vectors and holds every vector.
     ``lists`` grows with the square root of their number by default. Each vector searches
-    its ``probes`` nearest lists. Lists with more than ``cell_rows`` vectors are split.
+    every list that can hold a neighbour, so no link is lost. Lists with more than ``cell_rows`` vectors are split.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
@@ -163,7 +174,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.93, probes: int = 8, l
     index = Index.fit(_unit(sample.column("vector").combine_chunks(), dim), lists or int(min(4096, max(16, n**0.5 / 4))))
 
     visits = (distinct.select("node", "label", "copies", "vector")
-              .mapInArrow(_visits(index, dim, probes), "node long, label long, copies long, unit binary, lists array<int>")
+              .mapInArrow(_visits(index, dim, cosine), "node long, label long, copies long, unit binary, lists array<int>")
               .select("node", "label", "copies", "unit", F.posexplode("lists").alias("pos", "list")))
     sizes = (visits.groupBy("label", "list").agg(F.ceil(F.sum(F.expr("int(pos = 0)")) / cell_rows).alias("m_parts"),
                                                  F.ceil(F.count("*") / (4 * cell_rows)).alias("q_parts")).where("m_parts > 0"))
