@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.llm import chat, decontaminate, embeddings, passages, quality, secrets, sentencepiece, simhash, token_files, urls
+from clickflow.llm import chat, collocations, decontaminate, embeddings, packing, passages, quality, secrets, sentencepiece, simhash, token_files, urls
 from clickflow.session import run_dir
 from clickflow.tables import load
 
@@ -78,3 +78,14 @@ def decontaminate_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that all documents share with an earlier one."""
     return passages.shared_passages(load(spark, data_dir, "documents"))
+
+
+def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens: place and checksum of every piece."""
+    pieces = packing.pack(load(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def collocations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, counted over all documents."""
+    return collocations.collocations(load(spark, data_dir, "documents"))
