@@ -47,6 +47,7 @@ def _block_stripes(lang: str, texts: list[str], pair_map: np.ndarray | None) ->
     for token in set(tokens):
         codes.setdefault(token, len(codes))
     code = np.fromiter(map(codes.__getitem__, tokens), np.int64, len(tokens))
+    del tokens
     words = pa.array([b"", *list(codes)[1:]], pa.binary()).cast(pa.string())
     joined = code[:-1] * (code[1:] > 0) > 0  # both words belong to one piece
     if pair_map is None:
@@ -75,7 +76,7 @@ def _block_stripes(lang: str, texts: list[str], pair_map: np.ndarray | None) ->
 
 def _count(pair_map: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text", 16_000_000):
+        for block in text_blocks(batches, "text", 6_000_000):
             by_lang: dict[str, list[str]] = {}
             for lang, text in zip(block.column("lang").to_pylist(), texts_of(block, "text")):
                 by_lang.setdefault(lang, []).append(text)
