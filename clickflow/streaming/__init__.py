@@ -1,9 +1,8 @@
 """Structured Streaming jobs: landing, cleaning, relaying and event-time state over landed files.
 
 Stateless jobs are plain checkpointed queries into file sinks (exactly once) or a Kafka
-topic (at least once). Jobs that keep event-time state (hourly windows, visit sessions,
-resend de-duplication, current-state snapshots) run each micro-batch through
-:class:`clickflow.streaming.state.EpochState`: state is versioned per micro-batch, so a
-replayed micro-batch recomputes the same output, and ``finish`` closes whatever is still
-open when the input has ended.
+topic (at least once). Visits, hourly windows and carts (``events``) keep their state in Spark's own
+store under a watermark. Resend de-duplication may not lose messages that come after the watermark,
+so it runs each micro-batch through :class:`clickflow.streaming.state.EpochState`, whose versioned state
+makes a replayed micro-batch recompute the same output.
 """

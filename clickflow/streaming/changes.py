@@ -18,7 +18,7 @@ DAY_MS = 86_400_000
 
 
 def read_entry_stream(spark: SparkSession, path: str, file_glob: str | None = None,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int = 1000) -> DataFrame:
     """Landed binlog entry files as a stream, explicit schema, limited files per micro-batch."""
     reader = spark.readStream.schema(BINLOG_ENTRY_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
@@ -27,7 +27,7 @@ def read_entry_stream(spark: SparkSession, path: str, file_glob: str | None = No
 
 
 def read_message_stream(spark: SparkSession, path: str, file_glob: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int = 1000) -> DataFrame:
     reader = spark.readStream.schema(CHANGE_MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

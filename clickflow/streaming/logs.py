@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickflow.functions import logline as L
-from clickflow.operators import fragments as K
 from clickflow.operators import weblog as W
 from clickflow.sources.access_log import ACCESS_LINE_SCHEMA
-from clickflow.streaming.state import EpochState
-
-HOUR_MS = 3_600_000
-DAY_MS = 86_400_000
 
 
 def read_line_stream(spark: SparkSession, path: str, file_glob: str | None = None,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int = 1000) -> DataFrame:
     """Landed access-log files as a stream; each micro-batch takes at most ``max_files_per_trigger`` new files."""
     reader = spark.readStream.schema(ACCESS_LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
@@ -68,97 +63,3 @@ def weblog_origin_stream(lines: DataFrame, excluded: DataFrame, sink: str, quara
          .partitionBy("dt").option("path", sink))
     _run(rejected.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/rejects")
          .option("path", quarantine))
-
-
-HOURLY_STATE = T.StructType([T.StructField("window_ms", T.LongType()), T.StructField("hits", T.LongType()),
-                             T.StructField("bytes", T.LongType())])
-HOURLY_OUT = T.StructType([T.StructField("window_start", T.StringType()), T.StructField("hits", T.LongType()),
-                           T.StructField("bytes", T.LongType())])
-
-
-def _hourly_step(batch: DataFrame, state: DataFrame | None, wm: int | None):
-    ts = L.hit_epoch_ms(F.col("time_local"))
-    partial = (batch.select((ts - F.pmod(ts, F.lit(HOUR_MS))).alias("window_ms"),
-                            F.coalesce(L.digits_value(F.col("body_bytes_sent")), F.lit(0)).alias("b"))
-               .groupBy("window_ms").agg(F.count(F.lit(1)).alias("hits"), F.sum("b").cast("bigint").alias("bytes")))
-    merged = partial if state is None else state.unionByName(partial)
-    combined = merged.groupBy("window_ms").agg(F.sum("hits").cast("bigint").alias("hits"),
-                                               F.sum("bytes").cast("bigint").alias("bytes"))
-    closed = F.lit(False) if wm is None else (F.col("window_ms") + HOUR_MS <= F.lit(wm))
-    return _hourly_out(combined.filter(closed)), combined.filter(~closed)
-
-
-def _hourly_out(windows: DataFrame) -> DataFrame:
-    start = F.date_format(F.timestamp_millis(F.col("window_ms")), "yyyy-MM-dd HH:00:00")
-    return windows.select(start.alias("window_start"), "hits", "bytes")
-
-
-def hourly_hits_stream(spark: SparkSession, hits: DataFrame, output: str, checkpoint: str,
-                       delay_ms: int = 4 * DAY_MS, end_of_input: bool = True) -> EpochState:
-    """Tumbling one-hour windows of clean hits (count, bytes) on event time.
-
-    A window is appended once, when the watermark (largest event time seen minus
-    ``delay_ms``) passes its end; hits behind the watermark are late and dropped. With
-    ``end_of_input`` the windows still open after the last micro-batch are closed too.
-    """
-    st = EpochState(spark, f"{checkpoint}/state", output, HOURLY_STATE, HOURLY_OUT, _hourly_step, _hourly_out,
-                    L.hit_epoch_ms(F.col("time_local")), delay_ms)
-    _run(hits.writeStream.foreachBatch(st).option("checkpointLocation", f"{checkpoint}/query"))
-    if end_of_input:
-        st.finish()
-    return st
-
-
-SESSION_STATE = T.StructType([T.StructField("guid", T.StringType()), T.StructField("first_ms", T.LongType()),
-                              T.StructField("last_ms", T.LongType()), T.StructField("inTime", T.StringType()),
-                              T.StructField("outTime", T.StringType()), T.StructField("pageVisits", T.LongType())])
-SESSION_OUT = T.StructType([T.StructField("guid", T.StringType()), T.StructField("inTime", T.StringType()),
-                            T.StructField("outTime", T.StringType()), T.StructField("pageVisits", T.IntegerType())])
-
-
-def _merge_sessions(pieces: DataFrame, gap_ms: int) -> DataFrame:
-    """Merge time intervals of one guid that lie within ``gap_ms`` of each other (at most)."""
-    from pyspark.sql import Window
-    w = Window.partitionBy("guid").orderBy("first_ms", "last_ms")
-    reach = F.max("last_ms").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    chained = (pieces.withColumn("_new", reach.isNull() | (F.col("first_ms") - reach > gap_ms))
-               .withColumn("_chain", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding,
-                                                                                           Window.currentRow))))
-    return (chained.groupBy("guid", "_chain")
-            .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
-                 F.min("inTime").alias("inTime"), F.max("outTime").alias("outTime"),
-                 F.sum("pageVisits").cast("bigint").alias("pageVisits"))
-            .drop("_chain"))
-
-
-def _session_step(gap_ms: int, bucket_s: int):
-    def step(batch: DataFrame, state: DataFrame | None, wm: int | None):
-        # Pre-merge the batch per (guid, time bucket), so a busy guid arrives as a few pieces.
-        frags = K.fragment_bounds(K.session_fragments(batch, bucket_s, gap_ms, inclusive=True))
-        pieces = frags.select("guid", "first_ms", "last_ms", F.col("first_time").alias("inTime"),
-                              F.col("last_time").alias("outTime"), F.col("hits").alias("pageVisits"))
-        merged = _merge_sessions(pieces if state is None else state.unionByName(pieces), gap_ms)
-        closed = F.lit(False) if wm is None else (F.col("last_ms") + gap_ms < F.lit(wm))
-        return _session_out(merged.filter(closed)), merged.filter(~closed)
-    return step
-
-
-def _session_out(sessions: DataFrame) -> DataFrame:
-    return sessions.select("guid", "inTime", "outTime", F.col("pageVisits").cast("int").alias("pageVisits"))
-
-
-def visit_sessions_stream(spark: SparkSession, hits: DataFrame, output: str, checkpoint: str,
-                          delay_ms: int = 4 * DAY_MS, gap_ms: int = K.SESSION_GAP_MS, bucket_s: int = K.STITCH_BUCKET_S,
-                          end_of_input: bool = True) -> EpochState:
-    """Visits maintained over a clean-hit stream with event-time sessions (a 30-minute gap joins).
-
-    Open sessions are kept as state; a session is emitted once, when the watermark shows
-    no on-time hit can extend it. Late hits (behind the watermark) are dropped. With
-    ``end_of_input`` all open sessions are closed after the last micro-batch.
-    """
-    st = EpochState(spark, f"{checkpoint}/state", output, SESSION_STATE, SESSION_OUT,
-                    _session_step(gap_ms, bucket_s), _session_out, L.hit_epoch_ms(F.col("time_local")), delay_ms)
-    _run(hits.writeStream.foreachBatch(st).option("checkpointLocation", f"{checkpoint}/query"))
-    if end_of_input:
-        st.finish()
-    return st

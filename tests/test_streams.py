@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clickflow.operators import changes as C
-from clickflow.operators import sessions as S
 from clickflow.operators import weblog as W
 from clickflow.schemas import BINLOG_ENTRY_SCHEMA
 from clickflow.sources.access_log import ACCESS_LINE_SCHEMA
@@ -58,30 +57,6 @@ def test_landing_by_event_date_exactly_once(spark, scratch):
     assert got == want
 
 
-def test_sessions_and_hourly_windows_equal_batch(spark, scratch):
-    rows = make_lines(seed=5)
-    excluded = W.excluded_frame(spark, ["/none"])
-    waves = land(spark, rows, scratch, 3)
-    st = hr = None
-    for i, w in enumerate(waves):
-        w.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
-        last = i == len(waves) - 1
-        hits = SL.clean_hit_stream(SL.read_line_stream(spark, f"{scratch}/in"), excluded)[0]
-        st = SL.visit_sessions_stream(spark, hits, f"{scratch}/visits", f"{scratch}/cp1", end_of_input=last)
-        hits = SL.clean_hit_stream(SL.read_line_stream(spark, f"{scratch}/in"), excluded)[0]
-        hr = SL.hourly_hits_stream(spark, hits, f"{scratch}/hours", f"{scratch}/cp2", end_of_input=last)
-    batch_hits = W.weblog_origin(spark.createDataFrame(rows, ACCESS_LINE_SCHEMA), excluded)
-    want = sorted((r.guid, r.inTime, r.outTime, r.pageVisits)
-                  for r in S.click_stream_visit(S.click_pageviews(batch_hits)).collect())
-    assert sorted(tuple(r) for r in st.results().collect()) == want
-    hours = {r.window_start: r.hits for r in hr.results().collect()}
-    expect = {}
-    for r in batch_hits.collect():
-        k = r.time_local[:13] + ":00:00"
-        expect[k] = expect.get(k, 0) + 1
-    assert hours == expect
-
-
 def entries(spark, batch_ids):
     rows = []
     for b in batch_ids:
