@@ -42,12 +42,11 @@ def order_attribution(pageviews: DataFrame, own_host: str) -> DataFrame:
                     last["at"].alias("touched_at")))
 
 
-def category_sales_daily(order_items: DataFrame, goods: DataFrame) -> DataFrame:
-    """Order items, quantity and revenue per day and goods category, from current rows of both tables.
+def sales_per_good(order_items: DataFrame) -> DataFrame:
+    """Order items, quantity and revenue per day and good, from current rows whose values are in the map ``columns``.
 
-    Both inputs hold a row's values in the map ``columns``. Items of unknown goods have no category. An
-    item whose quantity or price isn't a plain number counts, but adds nothing to the sums. Items
-    are summed per good before the join, so a best-seller is one row a day there.
+    An item whose quantity or price isn't a plain number counts, but adds nothing to the sums, which are null if
+    nothing adds to them.
     """
     def value(name: str) -> F.Column:
         return F.try_element_at("columns", F.lit(name))
@@ -56,11 +55,19 @@ def category_sales_daily(order_items: DataFrame, goods: DataFrame) -> DataFrame:
     sound = value("qty").rlike(r"^[0-9]+\z") & value("price").rlike(r"^[0-9]+(\.[0-9]{1,2})?\z")
     qty = F.when(sound, value("qty").try_cast("decimal(18,0)"))
     price = F.when(sound, value("price").try_cast("decimal(18,2)"))
-    per_good = (order_items.select(F.when(L.hit_timestamp(created).isNotNull(), L.day_key(created)).alias("dt"),
-                                   value("goods_id").alias("good"), qty.alias("qty"), (qty * price).alias("paid"))
-                .groupBy("dt", "good").agg(F.count(F.lit(1)).alias("items"), F.sum("qty").alias("quantity"),
-                                           F.sum("paid").alias("revenue")))
-    categories = goods.select(F.col("id").alias("good"), value("category").alias("category"))
-    return (per_good.join(categories, "good", "left").groupBy("dt", "category")
+    return (order_items.select(F.when(L.hit_timestamp(created).isNotNull(), L.day_key(created)).alias("dt"),
+                               value("goods_id").alias("good"), qty.alias("qty"), (qty * price).alias("paid"))
+            .groupBy("dt", "good").agg(F.count(F.lit(1)).alias("items"), F.sum("qty").alias("quantity"), F.sum("paid").alias("revenue")))
+
+
+def category_sales_daily(order_items: DataFrame, goods: DataFrame) -> DataFrame:
+    """Order items, quantity and revenue per day and goods category, from current rows of both tables.
+
+    Both inputs hold a row's values in the map ``columns``. Items of unknown goods have no category. Items
+    are summed per good before the join, so a best-seller is one row a day there.
+    """
+    category = F.try_element_at("columns", F.lit("category"))
+    categories = goods.select(F.col("id").alias("good"), category.alias("category"))
+    return (sales_per_good(order_items).join(categories, "good", "left").groupBy("dt", "category")
             .agg(F.sum("items").alias("items"), F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
                  F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue")))

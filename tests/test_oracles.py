@@ -6,6 +6,7 @@ import pytest
 
 from clickflow.plans import change_jobs as cdc
 from clickflow.plans import change_sql as csql
+from clickflow.plans import goods_jobs as goods
 from clickflow.plans import report_jobs as rep
 from clickflow.plans import report_sql as rsql
 from clickflow.plans import web_jobs as web
@@ -37,6 +38,9 @@ CASES = [
     (web.session_fragments_job, wsql.SESSION_FRAGMENTS_SQL),
     (web.fragment_bounds_job, wsql.FRAGMENT_BOUNDS_SQL),
     (web.stitch_fragments_job, wsql.STITCH_FRAGMENTS_SQL),
+    (goods.price_at_view_job, goods.PRICE_AT_VIEW_SQL),
+    (goods.goods_views_and_sales_job, goods.GOODS_VIEWS_AND_SALES_SQL),
+    (goods.reconcile_goods_job, goods.RECONCILE_GOODS_SQL),
     (web.click_pageviews_skew_safe_job, wsql.CLICK_PAGEVIEWS_STRICT_SQL),
     (web.skew_safe_visits_job, wsql.SKEW_SAFE_VISITS_SQL),
     (web.export_pageviews_text_job, wsql.EXPORT_PAGEVIEWS_TEXT_SQL),
@@ -95,6 +99,7 @@ def test_job_matches_statement(spark, sf001, con001, job, sql):
 ODD = {job.__name__: (job, sql) for job, sql in CASES}
 ODD_CASES = [ODD[n] for n in ("weblog_origin_job", "click_stream_visit_job", "click_pageviews_skew_safe_job",
                               "change_records_job", "row_version_history_job", "apply_changes_snapshot_job",
+                              "price_at_view_job", "reconcile_goods_job", "goods_views_and_sales_job",
                               "change_records_daily_landing_job", "merged_change_per_batch_job")]
 
 
