@@ -15,6 +15,7 @@ HEADER_TEXT = T.StructType([T.StructField(n, T.StringType()) for n in
                             ["logfileName", "logfileOffset", "executeTime", "schemaName", "tableName", "eventType",
                              "columns"]])
 REQUIRED = ["logfileName", "logfileOffset", "executeTime", "schemaName", "tableName", "eventType"]
+STRICT = {"allowSingleQuotes": "false"}
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -61,10 +62,10 @@ def conform_change_records(docs: DataFrame, body_col: str = "body") -> DataFrame
     non-string values as JSON text, numbers as they were written.
     """
     body = F.col(body_col)
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.StringType()))
-    followed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "end int")
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.StringType()), STRICT)
+    followed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":1}')), "end int", STRICT)
     is_object = F.coalesce(body.rlike(r"^\s*\{") & (F.size(wrapped) == 1) & (followed["end"] == 1), F.lit(False))
-    fields = F.from_json(body, HEADER_TEXT)
+    fields = F.from_json(body, HEADER_TEXT, STRICT)
     staged = docs.withColumn("_obj", is_object).withColumn("_f", F.when(F.col("_obj"), fields))
 
     def number(name: str):
@@ -78,7 +79,7 @@ def conform_change_records(docs: DataFrame, body_col: str = "body") -> DataFrame
     bad_number = number("logfileOffset").isNull() | number("executeTime").isNull()
     error = (F.when(~F.col("_obj"), F.lit("bad_json")).when(missing, F.lit("missing_field"))
              .when(bad_number, F.lit("bad_number")))
-    columns = dedupe_map(F.from_json(F.col("_f.columns"), T.MapType(T.StringType(), T.StringType())))
+    columns = dedupe_map(F.from_json(F.col("_f.columns"), T.MapType(T.StringType(), T.StringType()), STRICT))
     # Only bodies with a column value that is no string need their text read once more.
     written = F.map_from_entries(_written_columns(F.when(F.col("_f.columns").rlike(r'":[^"]'), body)))
     columns = F.coalesce(written, columns)

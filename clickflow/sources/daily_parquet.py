@@ -7,22 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def day_files(spark: SparkSession, path: str, dt_col: str, day: str) -> set[str]:
+    """Names of the files of one day, none if the day has no folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{dt_col}={day}")
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return {f.getPath().getName() for f in system.listStatus(folder)} if system.exists(folder) else set()
+
+
 def write_daily_partition(df: DataFrame, path: str, days: list[str] | None = None, dt_col: str = "dt") -> list[str]:
     """Replace the days of ``df`` in the table at ``path`` and leave every other day alone.
 
     Uses dynamic partition overwrite, so only days that have rows are rewritten. Days in
     ``days`` that have no rows in ``df`` are emptied by overwriting their folder with an
-    empty file set. Returns the days that were written.
+    empty file set. Returns ``days``.
+
+    ``df`` is computed once: a day whose files are still the same had no rows. Each day gets as
+    many files as its size needs (``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of shuffled rows per file).
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark, wanted = df.sparkSession, sorted(set(days or []))
+    before = {day: day_files(spark, path, dt_col, day) for day in wanted}
+    (df.hint("rebalance", dt_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(dt_col).parquet(path))
-    if not days:
-        return []
-    present = {r[0] for r in df.select(dt_col).distinct().collect()}
     empty = df.limit(0).drop(dt_col)
-    for day in sorted(set(days) - present):
-        empty.write.mode("overwrite").parquet(f"{path}/{dt_col}={day}")
-    return sorted(set(days))
+    for day in wanted:
+        if before[day] == day_files(spark, path, dt_col, day):
+            empty.write.mode("overwrite").parquet(f"{path}/{dt_col}={day}")
+    return wanted
 
 
 def read_daily_table(spark: SparkSession, path: str, schema: T.StructType, dt_col: str = "dt") -> DataFrame:

@@ -1,6 +1,8 @@
 """Day tables, text export, landing reruns and JSON typing."""
 
 import json
+import os
+from glob import glob
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,32 @@ def test_daily_partition_replaces_only_given_days(spark, scratch):
     assert dict(back.dtypes)["dt"] == "string"
 
 
+def test_days_are_written_once_and_in_few_files(spark, scratch):
+    """Each row of the input leaves a mark when it is computed."""
+    def mark(rows):
+        for batch in rows:
+            for v in batch["v"]:
+                with open(f"{scratch}/{v}", "a") as file:
+                    file.write("x")
+            yield batch
+
+    rows = spark.createDataFrame([(str(i), f"2020010{i % 3}") for i in range(30)], "v string, dt string").repartition(4)
+    given = rows.mapInPandas(mark, rows.schema)
+    assert write_daily_partition(given, f"{scratch}/t", days=["20200101", "20200107"]) == ["20200101", "20200107"]
+    assert all(os.path.getsize(f"{scratch}/{i}") == 1 for i in range(30))
+    back = spark.read.parquet(f"{scratch}/t")
+    assert back.count() == 30 and all(len(list(glob(f"{scratch}/t/dt=2020010{i}/*.parquet"))) == 1 for i in range(3))
+    write_daily_partition(rows.where("dt = '20200100'"), f"{scratch}/t", days=["20200100", "20200101"])
+    assert {r[0]: r[1] for r in spark.read.parquet(f"{scratch}/t").groupBy("dt").count().collect()} == {20200100: 10, 20200102: 10}
+
+
+def test_single_quotes_are_no_json(spark):
+    record = '{"logfileName":"b","logfileOffset":1,"executeTime":2,"schemaName":"s","tableName":"t","eventType":"insert","columns":{"id":"it\'s"}}'
+    bodies = ["{'a':1}", record.replace("'", "").replace('"', "'"), '{"a":\'1\'}', record]
+    got = conform_change_records(spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "doc_id long, body string")).orderBy("doc_id").collect()
+    assert [r.error for r in got] == ["bad_json"] * 3 + [None] and got[3]["columns"] == {"id": "it's"}
+
+
 def test_text_export_round_trip(spark, scratch):
     cols = ("session string, remote_addr string, time_local string, request string, visit_step int, "
             "page_staylong bigint, htp_referer string, http_user_agent string, body_bytes_send string, "
