@@ -65,9 +65,8 @@ def urls_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of all documents, and the texts that the ids decode to."""
-    path = tokenizer_file("piece_bpe_32k.model")
-    tokens = sentencepiece.encode(load(spark, data_dir, "documents"), path)
-    return sentencepiece.decode(tokens, path).withColumn("n_tokens", F.size("ids"))
+    tokens = sentencepiece.encode(load(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), decode_too=True)
+    return tokens.withColumn("n_tokens", F.size("ids"))
 
 
 def decontaminate_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -133,29 +133,6 @@ def text_encoder(path: str, threads: int) -> TextEncoder:
     return TextEncoder(path, threads)
 
 
-def _encode(path: str, threads: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(path, threads)
-        for block in text_blocks(batches, "text"):
-            ids, counts = encoder.encode(texts_of(block, "text"))
-            ends = np.concatenate([[0], np.cumsum(counts)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), lists], ["doc_id", "ids"])
-
-    return run
-
-
-def encode(docs: DataFrame, model_path: str, threads: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (doc_id, ids) with the piece ids of whole texts.
-
-    Null and empty texts have no ids. Repeated rows and null document ids are returned as they
-    come; an empty table gives none. A chunk on which the rebuilt tokenizer and the model
-    disagree ends the job with an error. The model file must be readable on every executor.
-    """
-    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-            .mapInArrow(_encode(model_path, threads), "doc_id long, ids array<int>"))
-
-
 @cache
 def decoder(path: str) -> Decoder:
     return Decoder(path)
@@ -166,10 +143,14 @@ class Decoder:
 
     def __init__(self, path: str) -> None:
         model = read_model(path)
-        self.tokenizer, self.prefixed = build_tokenizer(path), model.normalizer_spec.add_dummy_prefix
+        self.path, self.prefixed = path, model.normalizer_spec.add_dummy_prefix
         self.table = {i: bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode()
                       for i, p in enumerate(model.pieces) if p.type in (NORMAL, BYTE)}
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return build_tokenizer(self.path)
+
     def text(self, ids: list[int]) -> str:
         try:
             text = b"".join(map(self.table.__getitem__, ids)).decode()
@@ -178,8 +159,37 @@ class Decoder:
         return text[1:] if self.prefixed and text[:1] == " " else text
 
 
+def _encode(path: str, threads: int, decode_too: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = text_encoder(path, threads)
+        for block in text_blocks(batches, "text"):
+            ids, counts = encoder.encode(texts_of(block, "text"))
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            columns = {"doc_id": block.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))}
+            if decode_too:
+                text = decoder(path).text
+                columns["text"] = pa.array([text(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+
+    return run
+
+
+def encode(docs: DataFrame, model_path: str, threads: int = 2, id_col: str = "doc_id", text_col: str = "text", decode_too: bool = False) -> DataFrame:
+    """Rows (doc_id, ids) with the piece ids of whole texts, and with ``decode_too`` the ``text`` that they decode to.
+
+    Null and empty texts have no ids. Repeated rows and null document ids are returned as they
+    come; an empty table gives none. A chunk on which the rebuilt tokenizer and the model
+    disagree ends the job with an error. The model file must be readable on every executor.
+    """
+    return (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+            .mapInArrow(_encode(model_path, threads, decode_too), "doc_id long, ids array<int>" + (", text string" if decode_too else "")))
+
+
 def decode(tokens: DataFrame, model_path: str, ids_col: str = "ids", to: str = "text") -> DataFrame:
-    """``tokens`` with the text of its ids as column ``to``; null ids give null."""
+    """``tokens`` with the text of its ids as column ``to``; null ids give null.
+
+    Ids that were encoded in the same job take a second Python process per core here; ``encode`` can decode them itself.
+    """
     @F.pandas_udf("string")
     def texts(ids):
         text = decoder(model_path).text

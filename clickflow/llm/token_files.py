@@ -63,7 +63,8 @@ class TextEncoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # A special token in a text counts as such, but only as it is spelt, so texts that may hold one keep their case.
+        self.marks = {token.content[:2] for token in self.tokenizer.get_added_tokens_decoder().values()}
         letters = "".join(c for c in map(chr, range(256)) if LATIN_WORD.fullmatch(c))
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str if self.tokenizer.pre_tokenizer else lambda c: [(c, None)]
         self.spelling = str.maketrans({c: "".join(part for part, _ in split(c)) for c in letters})
@@ -87,7 +88,7 @@ class TextEncoder:
         return out
 
     def _cut(self, text: str) -> list[str]:
-        if self.folds:
+        if self.folds and not any(mark in text for mark in self.marks):
             try:
                 text.encode("latin-1")
                 text = AFTER_WORD.sub(r" \g<0>", text.lower())
