@@ -17,12 +17,13 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     """Rows (conv_id, perspective, part, text, learned, n_turns): the dialogue as each participant sees it.
 
     ``learned`` lists the character spans (start, end) that the perspective's speaker says,
-    each with its end marker; all else is masked. Turns of ``context_speaker`` open the view of
-    everyone and are never learned; it is no participant, so a conversation of it alone
+    each with its end marker; all else is masked. Turns of ``context_speaker`` are in the view of
+    everyone and never learned; it is no participant, so a conversation of it alone
     gives no rows. A speaker that is null is called ``unknown``; a null text is an empty turn.
     Markers inside texts are broken up (``<|`` becomes ``< |``) so that no text can end its turn.
 
-    Long conversations come in parts of ``part_turns`` turn numbers, so no row outgrows memory;
+    Long conversations come in parts of ``part_turns`` turn numbers, so no row outgrows memory. The first turn
+    of ``context_speaker`` opens each later part again, and counts there;
     rows of a null turn number come first. Repeated rows are repeated turns; a part with more than
     ``part_rows`` of them is split further, in the order of speaker and text. An empty table gives no rows.
     """
@@ -40,6 +41,11 @@ def rotate_perspectives(turns: DataFrame, conv_col: str = "conv_id", turn_col: s
     parts = (pieces.groupBy("conv_id", "window", "slice")
              .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said", "n"))).alias("turns"))
              .withColumn("turns", F.expr("flatten(transform(turns, t -> array_repeat(struct(t.speaker, t.said), t.n)))")))
+    opening = F.struct(F.lit(context_speaker).alias("speaker"), F.min(F.struct("turn", "said"))["said"].alias("said"))
+    context = (said.where(F.col("speaker") == context_speaker).groupBy(F.col("conv_id").alias("of"))
+               .agg(opening.alias("opening"), F.min("window").alias("opened")))
+    parts = (parts.join(context, F.col("conv_id").eqNullSafe(F.col("of")), "left").drop("of")
+             .withColumn("turns", F.expr("IF(window > opened, array_prepend(turns, opening), turns)")))
     people = (said.where(F.col("speaker") != context_speaker).select("conv_id", "speaker").distinct()
               .withColumnRenamed("conv_id", "of").withColumnRenamed("speaker", "perspective"))
     views = parts.join(people, F.col("conv_id").eqNullSafe(F.col("of")))

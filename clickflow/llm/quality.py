@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickflow.llm.blocks import text_blocks, texts_of
 from clickflow.session import ensure_checkpoint_dir
@@ -47,8 +48,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text", keep: tuple[str, ..
             values = np.array([statistics(t) for t in texts_of(block, "_text")], np.float64).reshape(-1, len(STATISTICS))
             yield pa.RecordBatch.from_arrays([*(block.column(k) for k in keep), *map(pa.array, values.T)], [*keep, *STATISTICS])
 
-    kept = docs.select(*keep)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), *(f"{s} double" for s in STATISTICS)])
+    schema = StructType([*docs.select(*keep).schema, *(StructField(s, DoubleType()) for s in STATISTICS)])
     return docs.select(*keep, F.col(text_col).alias("_text")).mapInArrow(run, schema)
 
 
@@ -127,9 +127,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000) -> R
 
 
 def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """``docs`` (with columns doc_id and text) without the rows whose quality score is below ``threshold``."""
+    """``docs`` (with columns doc_id and text, and any others) without the rows whose quality score is below ``threshold``."""
     score = fit_quality(docs, labels).column()
-    return with_statistics(docs, keep=tuple(docs.columns)).where(score >= threshold).select(*docs.columns)
+    whole = docs.select("text", F.struct("*").alias("document"))  # apart from the statistics, whose names a column may have too
+    return with_statistics(whole, keep=("document",)).where(score >= threshold).select("document.*")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, max_rows: int = 50_000) -> DataFrame:
