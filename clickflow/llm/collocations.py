@@ -145,9 +145,13 @@ def collocations(docs: DataFrame, min_count: int = 30, subsumed_percent: int = 8
               .select("lang", "n", F.expr("explode(flatten(transform(sequence(2, size(words) - 1), m -> transform("
                                           f"sequence(1, size(words) - m + 1), i -> {part.format('i', 'm')}))))").alias("phrase"))
               .groupBy("lang", "phrase").agg(F.max("n").alias("longer_n")))
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    # A language is ranked in parts first, and only the best of each part meet in one task.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.desc("cut.score"), F.desc("a"), "phrase"]
+    in_part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(parts))).orderBy(*order)
     return (scored.join(inside, ["lang", "phrase"], "left")
             .where(f"longer_n IS NULL OR 100BD * longer_n < {subsumed_percent}BD * a")
-            .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top)
+            .withColumn("rank", F.row_number().over(in_part)).where(F.col("rank") <= top)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= top)
             .join(entries.where("prefix = '' AND word = ''").select("lang", "n"), "lang")
             .select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
