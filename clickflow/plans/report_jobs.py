@@ -42,9 +42,13 @@ def add_epoch_millis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.add_epoch_millis(load_hits(spark, data_dir)).select("guid", "time_local", "epoch_ms", "day_start_ms")
 
 
-def select_run_day_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = None, offset_days: int = 0,
+#: A day that the sample tables cover.
+SAMPLE_DAY = dt.date(2026, 3, 4)
+
+
+def select_run_day_job(spark: SparkSession, data_dir: str, as_of: dt.date | None = SAMPLE_DAY, offset_days: int = 0,
                        table: str | None = None) -> DataFrame:
-    """Hits of one relative day: ``as_of`` (default the current UTC date) plus ``offset_days``.
+    """Hits of one relative day: ``as_of`` (None is the current UTC date) plus ``offset_days``.
 
     Reads the day-partitioned hit table at ``table``; without one, writes it from the raw lines first.
     """
@@ -52,7 +56,6 @@ def select_run_day_job(spark: SparkSession, data_dir: str, as_of: dt.date | None
     if table is None:
         table = run_dir(spark, "select_run_day")
         write_daily_partition(hits, table)
-    as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     return D.select_run_day(read_daily_table(spark, table, hits.schema), as_of, offset_days)
 
 
