@@ -166,19 +166,22 @@ def restate_late_days_job(spark: SparkSession, data_dir: str, cutoff: dt.datetim
     report = Q.restate_late_days(clean, cutoff)
     out = out or run_dir(spark, "restate_late_days")
 
-    def tables_of(hits: DataFrame) -> dict[str, DataFrame]:
-        views = S.click_pageviews(hits)
+    def tables_of(hits: DataFrame, name: str) -> dict[str, DataFrame]:
+        """The three tables; page views are stored once, as several results are made from them."""
+        staged = f"{run_dir(spark, 'restate_views')}/{name}"
+        S.click_pageviews(hits).write.parquet(staged)
+        views = spark.read.parquet(staged)
         return {"weblog_origin": with_dt(hits), "click_pageviews": with_dt(views),
                 "click_stream_visit": with_dt(S.click_stream_visit(views), "inTime")}
 
-    for name, table in tables_of(clean.filter(F.col("received_at") <= F.lit(cutoff).cast("timestamp")).select(*W.HIT_COLUMNS)).items():
+    for name, table in tables_of(clean.filter(F.col("received_at") <= F.lit(cutoff).cast("timestamp")).select(*W.HIT_COLUMNS), "on_time").items():
         write_daily_partition(table, f"{out}/{name}")
     late = [r.dt for r in report.select("dt").collect()]
     if late:
-        whole = tables_of(clean.select(*W.HIT_COLUMNS))
+        whole = tables_of(clean.select(*W.HIT_COLUMNS), "whole")
         views = whole["click_pageviews"]
-        sessions = views.filter(F.col("dt").isin(late)).select("session").distinct()
-        touched = [r.dt for r in views.join(sessions, "session", "left_semi").select("dt").distinct().collect()]
+        days = views.groupBy("session").agg(F.collect_set("dt").alias("days")).filter(F.arrays_overlap("days", F.lit(late)))
+        touched = [r.dt for r in days.select(F.explode("days").alias("dt")).distinct().collect()]
         for name, table in whole.items():
             days = late if name == "weblog_origin" else sorted({*late, *touched})
             write_daily_partition(table.filter(F.col("dt").isin(days)), f"{out}/{name}", days)

@@ -39,5 +39,19 @@ def test_restated_tables_equal_the_full_input(spark, log):
     assert spark.read.parquet(f"{folder}/restated/click_stream_visit").where(F.col("dt") == 20260302).count() == 0
 
 
+def test_page_views_are_made_once_per_state_of_the_log(spark, log, monkeypatch):
+    made, click_pageviews = spark.sparkContext.accumulator(0), rep.S.click_pageviews
+
+    def count(guid):
+        made.add(1)
+        return guid
+
+    counted = F.udf(count, "string").asNondeterministic()
+    monkeypatch.setattr(rep.S, "click_pageviews", lambda hits: click_pageviews(hits).withColumn("guid", counted("guid")))
+    folder = log([("a", "2026-03-01 10:00:00", "/", "2026-03-01 11:00:00"), ("a", "2026-03-01 10:05:00", "/late", "2026-03-04 00:00:00")])
+    rep.restate_late_days_job(spark, folder, dt.datetime(2026, 3, 3), f"{folder}/restated")
+    assert made.value == 1 + 2
+
+
 def test_log_without_rejected_lines(spark, log):
     assert rep.rejected_lines_report_job(spark, log([("a", "2026-03-01 10:00:00", "/", "2026-03-01 11:00:00")])).collect() == []
