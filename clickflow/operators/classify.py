@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickflow.functions import logline as L
+from clickflow.session import ensure_checkpoint_dir
 
 # User-agent words typical of scripts, crawlers and monitors.
 AGENT_PATTERN = r"(?i)(bot|crawl|spider|slurp|curl|wget|python|java/|go-http|okhttp|libwww|httpclient|scrapy|probe|monitor|headless|phantom)"
@@ -20,15 +21,22 @@ def client_features(stitched: DataFrame, lines: DataFrame) -> DataFrame:
     """Per guid: volume, page variety, agent and referer shares, error rate and gap speed.
 
     ``stitched`` are clean hits with gaps and sessions; ``lines`` are parsed raw lines
-    (any validity) used for the error rate. All per-guid aggregations combine map-side.
+    (any validity) used for the error rate. All per-guid aggregations combine map-side. The few values
+    needed of each hit are stored once. Pages are counted on their own, as one aggregation of
+    both would keep a quantile summary for every page of every client.
     """
+    ensure_checkpoint_dir(stitched.sparkSession)
     gap = F.log1p(F.col("gap_prev_ms").cast("double") / 1000.0)
+    stitched = stitched.select("guid", "request", "gap_prev_ms", F.col("http_user_agent").rlike(AGENT_PATTERN).alias("agent"),
+                               (F.col("http_referer") == '"-"').alias("no_referer")).checkpoint()
+    pages = stitched.select("guid", "request").distinct().groupBy("guid").agg(F.count("request").alias("pages"))
     hits = (stitched.groupBy("guid")
-            .agg(F.count(F.lit(1)).alias("hits"), F.countDistinct("request").alias("pages"),
-                 F.avg(F.col("http_user_agent").rlike(AGENT_PATTERN).cast("double")).alias("agent_share"),
-                 F.avg((F.col("http_referer") == '"-"').cast("double")).alias("no_referer_share"),
+            .agg(F.count(F.lit(1)).alias("hits"),
+                 F.avg(F.col("agent").cast("double")).alias("agent_share"),
+                 F.avg(F.col("no_referer").cast("double")).alias("no_referer_share"),
                  F.avg((F.col("gap_prev_ms") <= FAST_GAP_MS).cast("double")).alias("fast_gap_share"),
-                 F.percentile_approx(gap, 0.5, 1000).alias("median_log_gap")))
+                 F.percentile_approx(gap, 0.5, 1000).alias("median_log_gap"))
+            .join(pages, "guid"))
     code = L.status_code(F.col("status"))
     raw = (lines.filter(F.col("guid").isNotNull()).groupBy("guid")
            .agg(F.count(F.lit(1)).alias("lines"), F.avg((code >= 400).cast("double")).alias("error_share")))
@@ -90,12 +98,15 @@ def is_holdout(guid) -> F.Column:
 def bot_client_classifier(features: DataFrame, labels: DataFrame) -> tuple[DataFrame, object]:
     """Train a logistic regression on labelled non-holdout clients and score every client.
 
-    Returns (scores with guid, bot_score, is_bot_pred; fitted pipeline model).
+    Returns (scores with guid, bot_score, is_bot_pred; fitted pipeline model). The features are
+    computed once, for training and for scoring.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
+    ensure_checkpoint_dir(features.sparkSession)
+    features = features.checkpoint()
     labelled = features.join(labels.select("guid", F.col("is_bot").cast("double").alias("label")), "guid")
     train = labelled.filter(~is_holdout(F.col("guid")))
     # One row per labelled client; the regression standardises features internally.

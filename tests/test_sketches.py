@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from clickflow.operators import classify as M
 from clickflow.operators import graph as G
 from clickflow.operators import sketches as A
 from clickflow.plans.web_jobs import load_hits
@@ -56,3 +57,17 @@ def test_page_rank_matches_power_iteration(spark):
     for x in nodes:
         assert abs(got[x] - r[idx[x]]) < 1e-9
     assert abs(sum(got.values()) - 1) < 1e-9
+
+
+def test_client_features_are_computed_once_for_training_and_scoring(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(guid):
+        made.add(1)
+        return guid
+
+    rows = spark.range(40).select(F.udf(count, "string").asNondeterministic()(F.col("id").cast("string")).alias("guid"),
+                                  *[(F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(M.FEATURES)])
+    labels = spark.range(40).selectExpr("CAST(id AS STRING) AS guid", "id % 2 = 0 AS is_bot")
+    scores, _ = M.bot_client_classifier(rows, labels)
+    assert len(scores.collect()) == made.value == 40
