@@ -22,15 +22,20 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-10, max_iter:
     normalised at the end. Iterates are checkpointed every ``check_every`` steps (cutting
     lineage), where the largest change of the normalised ranks is compared with ``tol``.
     Ranks that don't settle within ``max_iter`` steps are an error.
+
+    Iterations shuffle and compare numbers in place of the nodes' names, which may be long texts.
     """
     spark: SparkSession = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     # Both inputs are reused by every iteration; store them once, cut from their lineage.
-    nodes = nodes.select("node").repartition("node").checkpoint()
-    edges = edges.select("src", "dst", "w").checkpoint()
-    n = nodes.count()
+    names = nodes.select(F.col("node").alias("name"), F.monotonically_increasing_id().alias("node")).checkpoint()
+    n = names.count()
     if n == 0:
-        return nodes.select(F.col("node"), F.lit(0.0).alias("rank"))
+        return names.select(F.col("name").alias("node"), F.lit(0.0).alias("rank"))
+    nodes = names.select("node").repartition("node").checkpoint()
+    edges = (edges.select("src", "dst", "w").join(names.select(F.col("name").alias("src"), F.col("node").alias("a")), "src")
+             .join(names.select(F.col("name").alias("dst"), F.col("node").alias("b")), "dst")
+             .select(F.col("a").alias("src"), F.col("b").alias("dst"), "w").checkpoint())
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = (edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
              .repartition("src").checkpoint())
@@ -55,4 +60,4 @@ def page_rank(nodes: DataFrame, edges: DataFrame, tol: float = 1e-10, max_iter:
             prev_norm = norm.checkpoint()
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
-    return prev_norm.select(F.col("node"), F.col("r").alias("rank"))
+    return prev_norm.join(names, "node").select(F.col("name").alias("node"), F.col("r").alias("rank"))
