@@ -15,6 +15,8 @@ retried task recomputes the same rows. Hits with equal time always share a bucke
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,9 +61,9 @@ def session_fragments(hits: DataFrame, bucket_s: int = BUCKET_S, gap_ms: int = S
     return fragments_of(with_bucket(hits, bucket_s), gap_ms, inclusive, default_ms)
 
 
-def fragments_of(keyed: DataFrame, gap_ms: int, inclusive: bool, default_ms: int) -> DataFrame:
+def fragments_of(keyed: DataFrame, gap_ms: int, inclusive: bool, default_ms: int, ties: Sequence[str] = TIE_BREAK) -> DataFrame:
     """:func:`session_fragments` of hits that have ``ts_ms`` and ``bucket`` already."""
-    w = Window.partitionBy("guid", "bucket").orderBy("ts_ms", *TIE_BREAK)
+    w = Window.partitionBy("guid", "bucket").orderBy("ts_ms", *ties)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_gap = F.col("ts_ms") - F.lag("ts_ms").over(w)
     next_gap = F.lead("ts_ms").over(w) - F.col("ts_ms")
@@ -172,7 +174,7 @@ def stitch_buckets(bounds: DataFrame, gap_ms: int = SESSION_GAP_MS, inclusive: b
 
 
 def stitched_hits(hits: DataFrame, bucket_s: int = STITCH_BUCKET_S, gap_ms: int = SESSION_GAP_MS,
-                  inclusive: bool = False, default_ms: int = DEFAULT_STAY_MS) -> DataFrame:
+                  inclusive: bool = False, default_ms: int = DEFAULT_STAY_MS, ties: Sequence[str] = TIE_BREAK) -> DataFrame:
     """Every hit with its true session, step, dwell time, per-guid sequence number and gaps.
 
     Adds ``session``, ``session_start``, ``visit_step``, ``page_staylong``, ``is_new``, ``seq``,
@@ -181,11 +183,12 @@ def stitched_hits(hits: DataFrame, bucket_s: int = STITCH_BUCKET_S, gap_ms: int
     and ``bucket``).
 
     The hits are shuffled once, by (guid, bucket). The small table of bucket bounds comes from the same
-    shuffle and is joined back on its keys, so the hits stay where they are.
+    shuffle and is joined back on its keys, so the hits stay where they are. A further column that the caller
+    reads from the result belongs into ``ties``: without it there, the bounds would need a shuffle of their own.
     """
     # Both sides of the join drop rows without keys here, before they part, and so share one shuffle.
     keyed = with_bucket(hits, bucket_s).filter("guid IS NOT NULL AND bucket IS NOT NULL")
-    frags = fragments_of(keyed, gap_ms, inclusive, default_ms)
+    frags = fragments_of(keyed, gap_ms, inclusive, default_ms, ties)
     joined = frags.drop("first_ms", "first_request").join(
         stitch_buckets(bucket_bounds(frags), gap_ms, inclusive), on=["guid", "bucket"], how="inner")
     carried = (F.col("fragment") == 1) & F.col("carried").isNotNull()

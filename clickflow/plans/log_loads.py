@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.functions import logline as L
@@ -18,6 +18,9 @@ HITS = ("valid boolean, remote_addr string, remote_user string, time_local strin
         "body_bytes_sent string, http_referer string, http_user_agent string, guid string, source_file string, dt string, run int")
 VIEWS = ("session string, remote_addr string, time_local string, request string, visit_step int, page_staylong bigint, "
          "htp_referer string, http_user_agent string, body_bytes_send string, status string, guid string, dt string")
+#: What page views and visits need of the stitched hits.
+STAGED = ("session", "remote_addr", "time_local", "request", "visit_step", "page_staylong", "http_referer", "http_user_agent",
+          "body_bytes_sent", "status", "guid", "run")
 LOADED = "source_file string, lines bigint, hits bigint, first_dt string, last_dt string, run int"
 
 
@@ -73,25 +76,29 @@ def _replace_sessions(spark: SparkSession, target: str, all_hits: DataFrame, run
     visits_schema = S.click_stream_visit(views.drop("dt")).schema.add("dt", "string")
     visits = stored(spark, visits_path, visits_schema)
     # Visits that ended longer before the first new hit than a session's gap stay as they are.
-    may_change = L.hit_epoch_ms(F.col("outTime")) >= L.hit_epoch_ms(F.lit(first)) - K.SESSION_GAP_MS
+    def near_new(time: str) -> Column:
+        return L.hit_epoch_ms(F.col(time)) >= L.hit_epoch_ms(F.lit(first)) - K.SESSION_GAP_MS
+
+    may_change = near_new("outTime")
     since = min(first, visits.filter(may_change).agg(F.min("inTime")).first()[0] or first)
 
     recent = all_hits.filter((F.col("dt") >= since[:10].replace("-", "")) & (F.col("time_local") >= since))
-    stitched = K.stitched_hits(recent.drop("dt"), inclusive=True)
-    stitched.withColumn("dt", L.day_key(F.col("time_local"))).write.mode("overwrite").parquet(f"{staging}/hits")
+    stitched = K.stitched_hits(recent.drop("dt"), inclusive=True, ties=[*K.TIE_BREAK, "run"])
+    stitched.select(*STAGED, L.day_key(F.col("time_local")).alias("dt")).write.mode("overwrite").parquet(f"{staging}/hits")
     again = spark.read.parquet(f"{staging}/hits")
-    changed = again.filter(F.col("run") == run).select("session").distinct()
-    days = [r.dt for r in again.join(changed, "session", "left_semi").select("dt").distinct().collect()]
+    changed = again.groupBy("session").agg(F.max("run").alias("run"), F.collect_set("dt").alias("days")).filter(F.col("run") == run)
+    days = [r.dt for r in changed.select(F.explode("days").alias("dt")).distinct().collect()]
 
     rebuilt = K.as_pageviews(again)
     new_visits = S.click_stream_visit(rebuilt).filter(may_change)
-    new_visits = new_visits.withColumn("dt", L.day_key(F.col("inTime")))
     closed = visits.filter(~may_change)
-    new_views = (rebuilt.join(new_visits.select("session"), "session", "left_semi").withColumn("dt", L.day_key(F.col("time_local")))
-                 .unionByName(views.join(closed.select("session"), "session", "left_semi")))
-    staged = {views_path: (new_views, f"{staging}/views"), visits_path: (new_visits.unionByName(closed), f"{staging}/visits")}
-    # Both are complete before either table changes, as each is computed from both.
-    for table, path in staged.values():
+    # What stays of these days is set aside before either table changes; all else comes from the staged hits.
+    for table, path in ((views.join(closed.select("session"), "session", "left_semi"), f"{staging}/views"), (closed, f"{staging}/visits")):
         table.filter(F.col("dt").isin(days)).write.mode("overwrite").parquet(path)
-    for out, (table, path) in staged.items():
-        write_daily_partition(spark.read.schema(table.schema).parquet(path), out, days)
+    # A visit with a late enough hit is among the new ones; only earlier hits have to look for theirs.
+    new_views = rebuilt.filter(near_new("time_local")).unionByName(
+        rebuilt.filter(~near_new("time_local")).join(new_visits.select("session"), "session", "left_semi"))
+    for out, path, schema, new, time in ((views_path, f"{staging}/views", views.schema, new_views, "time_local"),
+                                         (visits_path, f"{staging}/visits", visits.schema, new_visits, "inTime")):
+        table = new.withColumn("dt", L.day_key(F.col(time))).unionByName(spark.read.schema(schema).parquet(path))
+        write_daily_partition(table.filter(F.col("dt").isin(days)), out, days)

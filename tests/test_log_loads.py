@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+from clickflow.operators import fragments as K
 from clickflow.operators import weblog as W
 from clickflow.plans.log_loads import load_new_logs
 from clickflow.sources.text_logs import read_text_log_stream, read_text_logs
@@ -61,3 +62,14 @@ def test_loads_rebuild_changed_visits_and_leave_other_days(spark, scratch):
     before = sorted((str(f), f.stat().st_mtime_ns) for f in Path(target).rglob("*"))
     load_new_logs(spark, folder, target, W.excluded_frame(spark))
     assert before == sorted((str(f), f.stat().st_mtime_ns) for f in Path(target).rglob("*"))
+
+
+def test_hits_with_a_further_column_are_shuffled_once(spark):
+    columns = ["guid", "time_local", *K.TIE_BREAK]
+    hits = spark.createDataFrame([(*["2026-03-01 10:00:00"] * len(columns), 1)], ", ".join(f"{c} string" for c in columns) + ", run int")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = K.stitched_hits(hits, ties=[*K.TIE_BREAK, "run"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "ReusedExchange" in plan
