@@ -23,14 +23,16 @@ def text_rank(text: Column) -> Column:
 def with_cells(table: DataFrame, ranked: dict[str, Column]) -> DataFrame:
     """Add ``cell``: the place of a row on a Z-shaped curve through the ranges of all ``ranked`` attributes of its day.
 
-    Rows that are near each other on the curve are near in every attribute. One small row per day holds the ranges.
+    Rows that are near each other on the curve are near in every attribute. One small row per day holds the ranges; every
+    task gets all of them, so that the rows of a day stay spread over many tasks.
     """
     steps = [i / (1 << RANK_BITS) for i in range(1, 1 << RANK_BITS)]
     ranges = table.groupBy("dt").agg(*[F.array_distinct(F.percentile_approx(x, steps)).alias(f"_{name}") for name, x in ranked.items()])
-    rows, cell = table.join(ranges, "dt"), F.lit(0)
+    rows, cell = table.join(F.broadcast(ranges), "dt"), F.lit(0)
     for i, (name, x) in enumerate(ranked.items()):
-        rows = rows.withColumn(f"_at_{name}", x)
-        rows = rows.withColumn(f"_rank_{name}", F.expr(f"size(filter(_{name}, b -> b < _at_{name}))"))
+        # As the element of an array, the attribute is computed once per row and not again for each range.
+        rows = rows.withColumn(f"_at_{name}", F.array(x))
+        rows = rows.withColumn(f"_rank_{name}", F.expr(f"transform(_at_{name}, at -> size(filter(_{name}, b -> b < at)))[0]"))
         for bit in range(RANK_BITS):
             cell = cell + F.shiftleft(F.shiftright(f"_rank_{name}", bit).bitwiseAND(1), bit * len(ranked) + i)
     return rows.select(*table.columns, cell.alias("cell"))
@@ -62,7 +64,7 @@ def compact_daily_hits(spark: SparkSession, path: str, schema: T.StructType, tar
              .select("dt", "cell", F.floor(begins * F.ceil(F.col("bytes") / target_bytes)).alias("part")))
     numbers = files.select("dt", "part").distinct().withColumn("file", F.row_number().over(Window.orderBy("dt", "part")) - 1)
     placed = files.join(numbers, ["dt", "part"]).select("dt", "cell", "file")
-    (rows.join(placed, ["dt", "cell"]).repartitionById(max(1, numbers.count()), F.col("file").cast("int")).sortWithinPartitions("guid", "time_local")
+    (rows.join(F.broadcast(placed), ["dt", "cell"]).repartitionById(max(1, numbers.count()), F.col("file").cast("int")).sortWithinPartitions("guid", "time_local")
      .select(*schema.fieldNames()).write.mode("overwrite").options(**options).partitionBy("dt").parquet(path))
     folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -6,8 +6,9 @@ import random
 from glob import glob
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from clickflow.sources.compaction import compact_daily_hits
+from clickflow.sources.compaction import compact_daily_hits, with_cells
 from clickflow.sources.daily_parquet import read_daily_table
 from tests.rows import bag
 
@@ -33,3 +34,17 @@ def test_compacted_table(spark, scratch):
         for column, value in ((0, guids[50]), (0, guids[300]), (1, "2026-03-01 07:30"), (1, "2026-03-01 20:10")):
             touched = sum(min(s[column]) <= value + "~" and max(s[column]) >= value for s in spans)
             assert touched < len(files) / 2
+
+
+def test_rows_of_a_day_stay_spread_over_tasks(spark):
+    """One day that is too large to be broadcast, with half of its hits below the middle of each attribute."""
+    day = spark.range(0, 6400, 1, 6).select("id", F.when(F.col("id") >= 0, "20260301").alias("dt"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = with_cells(day, {"up": F.col("id"), "down": -F.col("id")}).select("id", "cell", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len({r.task for r in rows}) == 6 and len(rows) == 6400
+    # The highest bits of both ranks lead the cell.
+    assert all(r.cell >> 10 == (1 if r.id > 3300 else 2) for r in rows if not 3100 <= r.id <= 3300)
